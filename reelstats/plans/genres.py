@@ -16,7 +16,10 @@ from reelstats.plans.cleaning import clean_genres
 from reelstats.plans.common import film_rows, profiles
 from reelstats.sources import warehouse as wh
 
-BY_COUNT = [F.col("n_ratings").desc(), F.col("movie_id").asc()]
+
+def by_count():
+    """Most rows first, ties to the smaller movie_id."""
+    return [F.col("n_ratings").desc(), F.col("movie_id").asc()]
 
 
 def film_genres_exploded(films: DataFrame, with_title: bool = False) -> DataFrame:
@@ -55,7 +58,7 @@ def most_watched_per_genre(ratings: DataFrame, films: DataFrame, k: int = 10) ->
     """Top k films by rating rows within every genre."""
     per_film = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     joined = per_film.join(film_genres_exploded(films, with_title=True), "movie_id")
-    return top_k_per_group(joined, ["genre"], BY_COUNT, k).select(
+    return top_k_per_group(joined, ["genre"], by_count(), k).select(
         "genre", "rank", "movie_id", "title", "n_ratings"
     )
 

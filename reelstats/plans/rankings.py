@@ -25,26 +25,37 @@ from reelstats.operators.relational import (
 from reelstats.plans.common import attach_titles, film_titles, profiles
 from reelstats.sources import warehouse as wh
 
-BY_MEAN = [F.col("avg_rating").desc(), F.col("movie_id").asc()]
-BY_COUNT = [F.col("n_ratings").desc(), F.col("movie_id").asc()]
-NEWEST_FIRST = [
-    F.col("ts").desc_nulls_last(),
-    F.col("rating").desc_nulls_last(),
-    F.col("user_id").asc(),
-    F.col("movie_id").asc(),
-]
+
+def by_mean():
+    """Highest mean first, ties to the smaller movie_id."""
+    return [F.col("avg_rating").desc(), F.col("movie_id").asc()]
+
+
+def by_count():
+    """Most rows first, ties to the smaller movie_id."""
+    return [F.col("n_ratings").desc(), F.col("movie_id").asc()]
+
+
+def newest_first():
+    """Newest ts first, then higher rating (NULLs last), then ids ascending."""
+    return [
+        F.col("ts").desc_nulls_last(),
+        F.col("rating").desc_nulls_last(),
+        F.col("user_id").asc(),
+        F.col("movie_id").asc(),
+    ]
 
 
 def top_rated_films(ratings: DataFrame, k: int = 10) -> DataFrame:
     """The k films with the highest mean rating, no minimum number of ratings."""
     means = mean_by(ratings, ["movie_id"], "rating")
-    return top_k(means, BY_MEAN, k).select("rank", "movie_id", "avg_rating")
+    return top_k(means, by_mean(), k).select("rank", "movie_id", "avg_rating")
 
 
 def most_watched_films(ratings: DataFrame, k: int = 10) -> DataFrame:
     """The k films with the most rating rows."""
     counts = count_by(ratings, ["movie_id"])
-    return top_k(counts, BY_COUNT, k).select("rank", "movie_id", "n_ratings")
+    return top_k(counts, by_count(), k).select("rank", "movie_id", "n_ratings")
 
 
 def top_rated_by_gender(
@@ -58,7 +69,7 @@ def top_rated_by_gender(
     people = profiles(viewers).where(F.col("gender").isin(list(genders))).select("user_id", "gender")
     rated = ratings.where(F.col("rating").isNotNull()).join(people, "user_id")
     means = mean_by(rated, ["gender", "movie_id"], "rating")
-    return top_k_per_group(means, ["gender"], BY_MEAN, k).select(
+    return top_k_per_group(means, ["gender"], by_mean(), k).select(
         "gender", "rank", "movie_id", "avg_rating"
     )
 
@@ -70,7 +81,7 @@ def top_rated_per_gender_all(ratings: DataFrame, viewers: DataFrame, k: int = 10
     stats = rated.groupBy("gender", "movie_id").agg(
         F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")
     )
-    return top_k_per_group(stats, ["gender"], BY_MEAN, k).select(
+    return top_k_per_group(stats, ["gender"], by_mean(), k).select(
         "gender", "rank", "movie_id", "avg_rating", "n_ratings"
     )
 
@@ -87,7 +98,7 @@ def most_watched_by_age(
     cohort = viewers.where(F.col("age").isin(list(ages))).select("user_id", "age").distinct()
     kept = ratings.select("user_id", "movie_id").join(cohort, "user_id")
     counts = count_by(kept, ["age", "movie_id"])
-    best = top_k_per_group(counts, ["age"], BY_COUNT, k)
+    best = top_k_per_group(counts, ["age"], by_count(), k)
     return attach_titles(best, films).select("age", "rank", "movie_id", "title", "n_ratings")
 
 
@@ -97,7 +108,7 @@ def most_watched_by_one_age(
     """One age code's top k as a semi-join against the cohort of user ids."""
     cohort = viewers.where(F.col("age") == F.lit(age)).select("user_id")
     counts = count_by(cohort_semi_join(ratings, cohort, "user_id"), ["movie_id"])
-    best = top_k(counts, BY_COUNT, k).withColumn("age", F.lit(age))
+    best = top_k(counts, by_count(), k).withColumn("age", F.lit(age))
     return attach_titles(best, films).select("age", "rank", "movie_id", "title", "n_ratings")
 
 
@@ -107,7 +118,7 @@ def most_watched_per_age_all(
     """Top k films by rating rows for every stored age code, with labels and titles."""
     people = profiles(viewers).where(F.col("age").isNotNull()).select("user_id", "age")
     counts = count_by(ratings.select("user_id", "movie_id").join(people, "user_id"), ["age", "movie_id"])
-    best = top_k_per_group(counts, ["age"], BY_COUNT, k)
+    best = top_k_per_group(counts, ["age"], by_count(), k)
     labels = bounded_broadcast(age_bands.select("age", F.col("label").alias("age_label")))
     return (
         attach_titles(best, films)
@@ -126,7 +137,7 @@ def favourites_per_occupation(
     counts = count_by(
         ratings.select("user_id", "movie_id").join(people, "user_id"), ["occupation_id", "movie_id"]
     )
-    best = top_k_per_group(counts, ["occupation_id"], BY_COUNT, k)
+    best = top_k_per_group(counts, ["occupation_id"], by_count(), k)
     names = bounded_broadcast(occupations.select("occupation_id", "occupation"))
     return best.join(names, "occupation_id", "left").select(
         "occupation_id", "occupation", "rank", "movie_id", "n_ratings"
@@ -135,7 +146,7 @@ def favourites_per_occupation(
 
 def latest_ratings(ratings: DataFrame, k: int = 10) -> DataFrame:
     """The k newest rating rows, higher rating first within one timestamp."""
-    return top_k(ratings, NEWEST_FIRST, k).select("rank", "user_id", "movie_id", "rating", "ts")
+    return top_k(ratings, newest_first(), k).select("rank", "user_id", "movie_id", "rating", "ts")
 
 
 def sample_rows(ratings: DataFrame, n: int = 10) -> DataFrame:

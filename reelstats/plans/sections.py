@@ -16,12 +16,16 @@ from reelstats.operators.relational import top_k, top_k_per_group
 from reelstats.plans.common import attach_titles
 
 SECTION_COLUMNS = ["section", "rank", "movie_id", "user_id", "ts", "title", "metric"]
-NEWEST_FIRST = [
-    F.col("ts").desc_nulls_last(),
-    F.col("rating").desc_nulls_last(),
-    F.col("user_id").asc(),
-    F.col("movie_id").asc(),
-]
+
+
+def newest_first():
+    """Newest ts first, then higher rating (NULLs last), then ids ascending."""
+    return [
+        F.col("ts").desc_nulls_last(),
+        F.col("rating").desc_nulls_last(),
+        F.col("user_id").asc(),
+        F.col("movie_id").asc(),
+    ]
 
 
 def ranking_sections(
@@ -72,7 +76,7 @@ def ranking_sections(
         F.lit(None).cast("bigint").alias("ts"), "metric",
     )
     if include_latest:
-        newest = top_k(ratings.select("user_id", "movie_id", "rating", "ts"), NEWEST_FIRST, k).select(
+        newest = top_k(ratings.select("user_id", "movie_id", "rating", "ts"), newest_first(), k).select(
             F.lit("latest").alias("section"), "rank", "movie_id", "user_id", "ts",
             F.col("rating").alias("metric"),
         )
