@@ -9,6 +9,7 @@ global views, and checks that the answers agree.
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +73,11 @@ def audience_report(
     by_global = sql_over_global_views(
         spark, tables, AUDIENCE_VIEW_QUERY.format(prefix="global_temp.", movie_id=int(movie_id))
     )
+    # Each answer holds one row per (gender, age) group: a handful of rows,
+    # so the three answers are compared as collected multisets.
+    expected = Counter(tuple(r) for r in api.collect())
     for other in (by_session, by_global):
-        # The answers hold one row per (gender, age): small enough to compare.
-        if not (api.exceptAll(other).isEmpty() and other.exceptAll(api).isEmpty()):
+        if Counter(tuple(r) for r in other.collect()) != expected:
             raise AssertionError("SQL and DataFrame answers of the audience report differ")
     return api
 
