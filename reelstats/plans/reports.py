@@ -34,17 +34,15 @@ def ratings_report(rating_lines: DataFrame, viewer_lines: DataFrame, film_lines:
 
 
 def skipped_line_counts(rating_lines: DataFrame, viewer_lines: DataFrame, film_lines: DataFrame) -> DataFrame:
-    """How many lines of each drop kind the report skipped."""
-    def count(kind: str, all_lines: DataFrame, kept: DataFrame) -> DataFrame:
-        total = all_lines.agg(F.count(F.lit(1)).alias("n_lines"))
-        good = kept.agg(F.count(F.lit(1)).alias("n_kept"))
-        return total.join(good, how="inner").select(
-            F.lit(kind).alias("kind"), "n_lines", (F.col("n_lines") - F.col("n_kept")).alias("n_skipped")
-        )
+    """How many lines of each drop kind the report skipped (one pass per drop)."""
+    def count(kind: str, lines: DataFrame) -> DataFrame:
+        return drops.report_line_flags(kind, lines).agg(
+            F.count(F.lit(1)).alias("n_lines"), F.count_if(~F.col("_ok")).alias("n_skipped")
+        ).select(F.lit(kind).alias("kind"), "n_lines", "n_skipped")
     return (
-        count("ratings", rating_lines, drops.parsed_rating_rows(rating_lines))
-        .unionByName(count("users", viewer_lines, drops.report_viewer_rows(viewer_lines)))
-        .unionByName(count("movies", film_lines, drops.report_film_rows(film_lines)))
+        count("ratings", rating_lines)
+        .unionByName(count("users", viewer_lines))
+        .unionByName(count("movies", film_lines))
     )
 
 

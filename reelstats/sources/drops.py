@@ -224,21 +224,24 @@ def classify_viewer_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def report_viewer_rows(lines: DataFrame) -> DataFrame:
-    """Users lines as the report reads them: five fields, integer user_id and age."""
+def _report_viewer_typed(lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     user_id = parse_long(field(f, 0))
     age = parse_int(field(f, 2))
-    return _fields(lines).where(
-        (F.size(f) >= 5) & user_id.isNotNull() & age.isNotNull()
-    ).select(
+    return _fields(lines).select(
         "source_file", "line_no",
         user_id.alias("user_id"),
         F.when(field(f, 1) != "", field(f, 1)).alias("gender"),
         age.alias("age"),
+        ((F.size(f) >= 5) & user_id.isNotNull() & age.isNotNull()).alias("_ok"),
     )
 
 
+def report_viewer_rows(lines: DataFrame) -> DataFrame:
+    """Users lines as the report reads them: five fields, integer user_id and age."""
+    return _report_viewer_typed(lines).where("_ok").drop("_ok")
+
+
 def latest_line_per_key(rows: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """Per key, the attributes of the line with the greatest (source_file, line_no).
 
@@ -270,15 +273,31 @@ def classify_film_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def report_film_rows(lines: DataFrame) -> DataFrame:
-    """Movies lines as the report reads them: three fields, integer movie_id."""
+def _report_film_typed(lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     movie_id = parse_long(field(f, 0))
-    return _fields(lines).where((F.size(f) >= 3) & movie_id.isNotNull()).select(
-        movie_id.alias("movie_id"), field(f, 1).alias("title")
+    return _fields(lines).select(
+        movie_id.alias("movie_id"), field(f, 1).alias("title"),
+        ((F.size(f) >= 3) & movie_id.isNotNull()).alias("_ok"),
     )
 
 
+def report_film_rows(lines: DataFrame) -> DataFrame:
+    """Movies lines as the report reads them: three fields, integer movie_id."""
+    return _report_film_typed(lines).where("_ok").drop("_ok")
+
+
+def report_line_flags(kind: str, lines: DataFrame) -> DataFrame:
+    """One boolean ``_ok`` per line: whether the report keeps it."""
+    if kind == "ratings":
+        return _report_typed(lines).select(_parsed_ok().alias("_ok"))
+    if kind == "users":
+        return _report_viewer_typed(lines).select("_ok")
+    if kind == "movies":
+        return _report_film_typed(lines).select("_ok")
+    raise ValueError(f"unknown drop kind {kind}")
+
+
 # ---------------------------------------------------- generic delimited
 
 
