@@ -61,20 +61,29 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_drop_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Text files as a drop table ``(source_file, line_no, line)``.
 
-    Line numbers are 1-based within each file. Spark reads a file's splits
-    in order and ``monotonically_increasing_id`` grows with the partition
-    index and the row position, so ordering by it inside one file gives the
-    line order. Each file is numbered by its own window partition.
+    Line numbers are 1-based within each file. A large file is read as
+    several splits; each split is one contiguous byte range read in order,
+    so a line's number is the number of lines in the file's earlier splits
+    plus its position inside its own split. Only one row per split is
+    gathered to compute the offsets, so a huge file is never funnelled
+    through one task.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("source_file").orderBy("_pos")
-    return raw.select(
-        "source_file", F.row_number().over(w).cast("bigint").alias("line_no"), "line"
+    blocks = raw.groupBy("source_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
+    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "source_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    placed = raw.join(offsets, ["source_file", "_block"])
+    line_no = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
+    return placed.select("source_file", line_no.alias("line_no"), "line")
 
 
 def _fields(lines: DataFrame) -> DataFrame:

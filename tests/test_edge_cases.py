@@ -211,3 +211,18 @@ def test_ratings_valid_keeps_rerates(spark):
     df = spark.createDataFrame([(1, 1, 4.0, 1), (1, 1, 4.0, 1), (1, 1, 5.0, 2), (1, 2, 3.5, 1),
                                 (1, 3, 4.0, None)], RATINGS)
     assert sorted(tuple(r) for r in cleaning.ratings_valid(df).collect()) == [(1, 1, 4.0, 1), (1, 1, 5.0, 2)]
+
+
+def test_read_drop_files_numbers_lines_across_splits(spark, tmp_path):
+    path = os.path.join(tmp_path, "big.dat")
+    with open(path, "w") as fh:
+        fh.write("\n".join(f"{i}::7::3::{1000 + i}" for i in range(1, 5001)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = drops.read_drop_files(spark, path)
+        got = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 5000
+    assert all(int(r.line.split("::")[0]) == r.line_no for r in got)
