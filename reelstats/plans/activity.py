@@ -126,7 +126,7 @@ def monthly_rating_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_rating_trend(wh.ratings(spark, base_dir))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ check SQL (DuckDB)
 
 LATEST_RATING_PER_VIEWER_SQL = """
 SELECT user_id, movie_id, rating, ts, n_rows FROM (

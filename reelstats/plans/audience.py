@@ -119,7 +119,7 @@ def audience_report_typed_records_job(spark: SparkSession, base_dir: str) -> Dat
     )
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ check SQL (DuckDB)
 
 AUDIENCE_BY_GENDER_AGE_SQL = """
 SELECT u.gender, u.age, count(*) AS n_ratings

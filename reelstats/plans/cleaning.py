@@ -204,7 +204,7 @@ def ratings_star_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(spark, view, "ratings_star_view")
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ check SQL (DuckDB)
 
 DEDUP_RATINGS_LATEST_SQL = """
 SELECT user_id, movie_id, rating, ts FROM (

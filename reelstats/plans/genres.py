@@ -84,7 +84,7 @@ def most_watched_per_genre_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return most_watched_per_genre(wh.ratings(spark, base_dir), wh.films(spark, base_dir))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ check SQL (DuckDB)
 
 _FILM_GENRES_CTE = """
 f AS (SELECT movie_id, title, genres FROM (

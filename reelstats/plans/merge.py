@@ -245,7 +245,7 @@ def daily_ratings_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_daily_batch(spark, base_dir, job_folder(spark, "daily_ratings_batch"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ check SQL (DuckDB)
 
 _STRIP = "'^[\\x00-\\x20]+|[\\x00-\\x20]+$'"
 

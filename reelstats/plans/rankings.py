@@ -231,7 +231,7 @@ def gender_rating_gap_per_film_job(spark: SparkSession, base_dir: str) -> DataFr
     return gender_rating_gap_per_film(wh.ratings(spark, base_dir), wh.viewers(spark, base_dir))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ check SQL (DuckDB)
 
 TOP_RATED_FILMS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, movie_id) AS INTEGER) AS rank,

@@ -96,7 +96,7 @@ def audience_report_from_files_job(spark: SparkSession, base_dir: str) -> DataFr
     return audience_report(spark, wh.rating_lines(spark, base_dir), wh.viewer_lines(spark, base_dir))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ check SQL (DuckDB)
 
 _STRIP = "'^[\\x00-\\x20]+|[\\x00-\\x20]+$'"
 _NUM = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"

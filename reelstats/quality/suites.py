@@ -173,7 +173,7 @@ def ratings_column_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return column_profile(wh.ratings(spark, base_dir))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ check SQL (DuckDB)
 
 
 def _suite_sql(table: str, metric_rows: list[str]) -> str:
