@@ -74,10 +74,13 @@ def test_similarity_matches_brute_force(spark):
             na = math.sqrt(sum(x * x for x in vec[a].values()))
             nb = math.sqrt(sum(x * x for x in vec[b].values()))
             want.setdefault(a, []).append((-dot / (na * nb), b, len(common)))
-    got = similarity.similar_films(df, ratings_per_block=40).collect()
     expect = {(a, i + 1, b, round(-s, 9), n) for a, lst in want.items()
               for i, (s, b, n) in enumerate(sorted(lst)[:10])}
-    assert {(r.movie_id, r.rank, r.other_movie_id, round(r.similarity, 9), r.n_common) for r in got} == expect
+    # Small groups force heavy users to be split into chunks of films.
+    for per_group in (4000, 3):
+        got = similarity.similar_films(df, ratings_per_block=40, max_films_per_group=per_group).collect()
+        assert {(r.movie_id, r.rank, r.other_movie_id, round(r.similarity, 9), r.n_common)
+                for r in got} == expect
 
 
 def test_recommendations_exclude_seen_and_follow_scores(spark, small_dir):
