@@ -37,13 +37,13 @@ USER_RECORD = T.StructType([
 def audience_by_gender_age(ratings: DataFrame, viewers: DataFrame, movie_id: int = DEFAULT_FILM) -> DataFrame:
     """Rating rows of one film per (gender, age) of known raters."""
     film = ratings.where(F.col("movie_id") == F.lit(movie_id)).select("user_id")
-    people = profiles(viewers).select("user_id", "gender", "age")
+    people = profiles(viewers, ["gender", "age"])
     return count_by(film.join(people, "user_id"), ["gender", "age"])
 
 
 def audience_by_gender_age_all_films(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
     """Rating rows per (film, gender, age) of known raters, for every film."""
-    people = profiles(viewers).select("user_id", "gender", "age")
+    people = profiles(viewers, ["gender", "age"])
     joined = ratings.select("user_id", "movie_id").join(people, "user_id")
     return count_by(joined, ["movie_id", "gender", "age"])
 

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.relational import greatest_per_key
 
+PROFILE_COLUMNS = ["gender", "age", "occupation_id", "zip_code"]
 
-def profiles(viewers: DataFrame) -> DataFrame:
-    """One row per user_id (repeated profile rows are identical copies)."""
-    return viewers.dropDuplicates(["user_id"])
+
+def profiles(viewers: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per user_id with the given profile columns (all by default).
+
+    Repeated profile rows are identical copies, so the needed columns are
+    projected first and de-duplicated with a hash aggregate on all of them.
+    """
+    return viewers.select("user_id", *(PROFILE_COLUMNS if columns is None else columns)).distinct()
 
 
 def film_titles(films: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def genre_rating_stats(ratings: DataFrame, films: DataFrame) -> DataFrame:
 
 def genre_popularity_by_gender(ratings: DataFrame, viewers: DataFrame, films: DataFrame) -> DataFrame:
     """Rating rows per (genre, gender) of known raters."""
-    people = profiles(viewers).select("user_id", "gender")
+    people = profiles(viewers, ["gender"])
     per_film = (
         ratings.select("user_id", "movie_id").join(people, "user_id")
         .groupBy("movie_id", "gender").agg(F.count(F.lit(1)).alias("n"))

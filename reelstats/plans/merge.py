@@ -34,7 +34,7 @@ def _winning_viewer_lines(viewer_lines: DataFrame) -> DataFrame:
 def upsert_viewers(viewers: DataFrame, viewer_lines: DataFrame) -> DataFrame:
     """Profiles after the drop: new users inserted, revised users replaced."""
     winners = _winning_viewer_lines(viewer_lines)
-    kept = profiles(viewers).select("user_id", *PROFILE_ATTRS).join(winners, "user_id", "left_anti")
+    kept = profiles(viewers, PROFILE_ATTRS).join(winners, "user_id", "left_anti")
     return kept.unionByName(winners.select("user_id", *PROFILE_ATTRS))
 
 

@@ -66,7 +66,7 @@ def top_rated_by_gender(
     All genders are answered from one scan of the ratings: the ratings join
     the (gender-filtered) profiles once and a per-gender top-k follows.
     """
-    people = profiles(viewers).where(F.col("gender").isin(list(genders))).select("user_id", "gender")
+    people = profiles(viewers, ["gender"]).where(F.col("gender").isin(list(genders)))
     rated = ratings.where(F.col("rating").isNotNull()).join(people, "user_id")
     means = mean_by(rated, ["gender", "movie_id"], "rating")
     return top_k_per_group(means, ["gender"], by_mean(), k).select(
@@ -76,7 +76,7 @@ def top_rated_by_gender(
 
 def top_rated_per_gender_all(ratings: DataFrame, viewers: DataFrame, k: int = 10) -> DataFrame:
     """Top k films by mean rating for every stored gender value at once."""
-    people = profiles(viewers).where(F.col("gender").isNotNull()).select("user_id", "gender")
+    people = profiles(viewers, ["gender"]).where(F.col("gender").isNotNull())
     rated = ratings.where(F.col("rating").isNotNull()).join(people, "user_id")
     stats = rated.groupBy("gender", "movie_id").agg(
         F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")
@@ -116,7 +116,7 @@ def most_watched_per_age_all(
     ratings: DataFrame, viewers: DataFrame, films: DataFrame, age_bands: DataFrame, k: int = 10
 ) -> DataFrame:
     """Top k films by rating rows for every stored age code, with labels and titles."""
-    people = profiles(viewers).where(F.col("age").isNotNull()).select("user_id", "age")
+    people = profiles(viewers, ["age"]).where(F.col("age").isNotNull())
     counts = count_by(ratings.select("user_id", "movie_id").join(people, "user_id"), ["age", "movie_id"])
     best = top_k_per_group(counts, ["age"], by_count(), k)
     labels = bounded_broadcast(age_bands.select("age", F.col("label").alias("age_label")))
@@ -131,9 +131,7 @@ def favourites_per_occupation(
     ratings: DataFrame, viewers: DataFrame, occupations: DataFrame, k: int = 10
 ) -> DataFrame:
     """Top k films by rating rows within each stored occupation code."""
-    people = profiles(viewers).where(F.col("occupation_id").isNotNull()).select(
-        "user_id", "occupation_id"
-    )
+    people = profiles(viewers, ["occupation_id"]).where(F.col("occupation_id").isNotNull())
     counts = count_by(
         ratings.select("user_id", "movie_id").join(people, "user_id"), ["occupation_id", "movie_id"]
     )
@@ -162,7 +160,7 @@ def film_title_lookup(ratings: DataFrame, films: DataFrame) -> DataFrame:
 
 def gender_rating_gap_per_film(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
     """Mean rating of women and of men per film, and the gap, where both rated."""
-    people = profiles(viewers).where(F.col("gender").isin("F", "M")).select("user_id", "gender")
+    people = profiles(viewers, ["gender"]).where(F.col("gender").isin("F", "M"))
     rated = ratings.where(F.col("rating").isNotNull()).join(people, "user_id")
     is_f = F.col("gender") == "F"
     is_m = F.col("gender") == "M"
