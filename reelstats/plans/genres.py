@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.relational import top_k_per_group
-from reelstats.plans.cleaning import clean_genres
+from reelstats.plans.cleaning import clean_genres, films_clean_with_year
 from reelstats.plans.common import film_rows, profiles
 from reelstats.sources import warehouse as wh
 
@@ -63,6 +63,30 @@ def most_watched_per_genre(ratings: DataFrame, films: DataFrame, k: int = 10) ->
     )
 
 
+def release_decade_rating_stats(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """Rating volume and mean score per release decade of the rated films.
+
+    The decade comes from the year at the end of the film's title; films
+    with no year, or missing from the film list, form the NULL decade.
+    Ratings are reduced per film before meeting the (film-sized) year list.
+    """
+    per_film = ratings.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("r"), F.sum("rating").alias("s")
+    )
+    years = films_clean_with_year(films).select("movie_id", "year")
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int")
+    return (
+        per_film.join(years, "movie_id", "left")
+        .groupBy(decade.alias("decade"))
+        .agg(
+            F.count(F.lit(1)).alias("n_films"),
+            F.sum("n").alias("n_ratings"),
+            F.sum("r").alias("n_rated"),
+            (F.sum("s") / F.sum("r")).alias("mean_rating"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -80,6 +104,10 @@ def genre_popularity_by_gender_job(spark: SparkSession, base_dir: str) -> DataFr
     )
 
 
+def release_decade_rating_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return release_decade_rating_stats(wh.ratings(spark, base_dir), wh.films(spark, base_dir))
+
+
 def most_watched_per_genre_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return most_watched_per_genre(wh.ratings(spark, base_dir), wh.films(spark, base_dir))
 
@@ -121,3 +149,16 @@ SELECT genre,
        movie_id, title, n_ratings
 FROM fg JOIN n USING (movie_id) QUALIFY rank <= 10
 """
+
+RELEASE_DECADE_RATING_STATS_SQL = """
+WITH f AS (SELECT movie_id, regexp_replace(title, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS t
+           FROM (SELECT movie_id, max(title) AS title FROM films GROUP BY movie_id)),
+y AS (SELECT movie_id,
+             CASE WHEN regexp_full_match(t, '(.*)\\(([0-9]{4})\\)')
+                  THEN CAST(regexp_extract(t, '\\(([0-9]{4})\\)$', 1) AS INTEGER) END AS year
+      FROM f),
+p AS (SELECT movie_id, count(*) AS n, count(rating) AS r, sum(rating) AS s FROM movie_ratings GROUP BY movie_id)
+SELECT CAST(floor(y.year / 10) * 10 AS INTEGER) AS decade, count(*) AS n_films, sum(p.n) AS n_ratings,
+       sum(p.r) AS n_rated, sum(p.s) / sum(p.r) AS mean_rating
+FROM p LEFT JOIN y USING (movie_id) GROUP BY 1
+"""
