@@ -79,3 +79,30 @@ def empty_to_null(c: Column | str) -> Column:
 def null_safe_differs(a: Column, b: Column) -> Column:
     """True when two values differ, NULL counting as equal to NULL."""
     return ~a.eqNullSafe(b)
+
+
+def split_fields(df, col: str, names: list[str], sep: str):
+    """Split a raw-line column into named fields by position; extra fields are ignored."""
+    parts = split_literal(F.col(col), sep)
+    return df.select("*", *[field(parts, i).alias(n) for i, n in enumerate(names)])
+
+
+def trim_fields(df, cols: list[str]):
+    """Strip U+0000-U+0020 from both ends of each named column."""
+    return df.withColumns({c: strip_blanks(F.col(c)) for c in cols})
+
+
+def cast_fields(df, types: dict[str, str], on_error: str = "fail"):
+    """Text columns to numbers; ``on_error="fail"`` fails the job, ``"null"`` gives NULL."""
+    parsers = {"long": parse_long, "bigint": parse_long, "int": parse_int, "double": parse_decimal}
+    out = {}
+    for c, t in types.items():
+        value = parsers[t](F.col(c))
+        if on_error == "fail":
+            bad = F.col(c).isNotNull() & value.isNull()
+            value = F.when(bad, F.raise_error(F.concat(F.lit(f"cannot cast {c}: "), F.col(c))).cast(t)) \
+                .otherwise(value)
+        elif on_error != "null":
+            raise ValueError("on_error must be 'fail' or 'null'")
+        out[c] = value
+    return df.withColumns(out)

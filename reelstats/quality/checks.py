@@ -144,3 +144,32 @@ def failed_constraints(results: DataFrame) -> DataFrame:
     return results.where(F.col("status") != "Success").select(
         "constraint", "column_name", "metric", "message"
     )
+
+
+def check_size(df: DataFrame, assertion: Assertion, requirement: str = "custom") -> DataFrame:
+    """One-constraint suite: the row count meets ``assertion``."""
+    return run_checks(df, [size(assertion, requirement)])
+
+
+def check_complete(df: DataFrame, col: str) -> DataFrame:
+    return run_checks(df, [completeness(col)])
+
+
+def check_unique(df: DataFrame, col: str) -> DataFrame:
+    return run_checks(df, [uniqueness(col)])
+
+
+def check_contained_in(df: DataFrame, col: str, allowed: Sequence) -> DataFrame:
+    return run_checks(df, [containment(col, allowed)])
+
+
+def check_non_negative(df: DataFrame, col: str) -> DataFrame:
+    return run_checks(df, [non_negative(col)])
+
+
+def check_contains_url(df: DataFrame, col: str, assertion: Assertion, requirement: str = "custom") -> DataFrame:
+    return run_checks(df, [url_share(col, assertion, requirement)])
+
+
+def check_approx_median(df: DataFrame, col: str, assertion: Assertion, requirement: str = "custom") -> DataFrame:
+    return run_checks(df, [approx_median(col, assertion, requirement)])

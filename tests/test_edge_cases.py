@@ -226,3 +226,22 @@ def test_read_drop_files_numbers_lines_across_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(got) == 5000
     assert all(int(r.line.split("::")[0]) == r.line_no for r in got)
+
+
+def test_field_helpers(spark):
+    from reelstats.functions.text import cast_fields, split_fields, trim_fields
+
+    df = spark.createDataFrame([(" 7 ::\t42::4.0::x::extra",)], "line string")
+    parts = trim_fields(split_fields(df, "line", ["u", "m", "r", "t"], "::"), ["u", "m", "r", "t"])
+    lenient = cast_fields(parts, {"u": "long", "m": "long", "r": "double", "t": "long"}, on_error="null").first()
+    assert (lenient.u, lenient.m, lenient.r, lenient.t) == (7, 42, 4.0, None)
+    with pytest.raises(Exception, match="cannot cast t"):
+        cast_fields(parts, {"t": "long"}).collect()
+
+
+def test_single_constraint_checks(spark):
+    df = spark.createDataFrame([(1, "high"), (2, None), (2, "x")], "id long, p string")
+    assert C.check_size(df, lambda m: m == 3.0).first().status == "Success"
+    assert C.check_unique(df, "id").first().metric == pytest.approx(1 / 3)
+    assert C.check_contained_in(df, "p", ["high"]).first().metric == pytest.approx(2 / 3)
+    assert C.check_complete(df, "p").first().status == "Failure"
