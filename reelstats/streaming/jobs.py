@@ -51,13 +51,17 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
 
-def _run(df: DataFrame, root: str, name: str, sink, mode: str = "update", trigger: dict | None = None):
+def _start(df: DataFrame, root: str, name: str, sink, mode: str = "update", trigger: dict | None = None):
     writer = (df.writeStream.outputMode(mode)
               .option("checkpointLocation", os.path.join(root, "_checkpoints", name)))
     writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option(
         "path", sink
     )
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _run(df: DataFrame, root: str, name: str, sink, mode: str = "update", trigger: dict | None = None):
+    query = _start(df, root, name, sink, mode, trigger)
     query.awaitTermination()
     return query
 
@@ -108,10 +112,13 @@ def daily_rating_counts(spark: SparkSession, source: str, root: str, trigger: di
         "n_films": _days(spark, source).dropDuplicates(["day", "movie_id"]).groupBy("day").agg(
             F.count(F.lit(1)).alias("n")),
     }
-    tables = {}
+    tables, running = {}, []
     for name, df in parts.items():
         tables[name] = UpsertTable(os.path.join(root, f"daily_{name}"), ["day"])
-        _run(df, root, f"daily_{name}", tables[name], trigger=trigger)
+        running.append(_start(df, root, f"daily_{name}", tables[name], trigger=trigger))
+    # The three queries run side by side; each keeps its own checkpoint.
+    for query in running:
+        query.awaitTermination()
     out = tables["n_rows"].read(spark).withColumnRenamed("n", "n_rows")
     for name in ("n_users", "n_films"):
         out = out.join(tables[name].read(spark).withColumnRenamed("n", name), "day", "left")
