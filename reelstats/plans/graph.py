@@ -1,17 +1,8 @@
 """Connected components of the user-film rating graph.
 
 Nodes are users and films (separate id spaces); an edge joins a user to
-every film they rated. Components are found by alternating min-label
-propagation over the bipartite edge list: each film starts with its own id
-as label, users take the least label of their films, films the least label
-of their users, until no film label changes. The final label of a film is
-the smallest movie_id in its component.
-
-Each round is two joins and two aggregates over the distinct edge list; the
-film labels are checkpointed every round so lineage stays short and a lost
-executor only recomputes one round. A film with a huge audience is one key
-on the small side of the join; adaptive execution splits its skewed
-partition.
+every film they rated. Films sort before users, so the least node of a
+component is its smallest movie_id.
 """
 
 from __future__ import annotations
@@ -19,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.session import ensure_checkpoint_dir
+from reelstats.operators.components import connected_components
 from reelstats.sources import warehouse as wh
 
 
@@ -30,26 +21,17 @@ def rating_edges(ratings: DataFrame) -> DataFrame:
 
 def film_components(ratings: DataFrame) -> DataFrame:
     """Per film: its component (least movie_id) and the component's film and user counts."""
-    spark = ratings.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = rating_edges(ratings).checkpoint(eager=True)
-    films = edges.select("movie_id").distinct().withColumn("label", F.col("movie_id")).checkpoint(eager=True)
-    while True:
-        users = edges.join(films, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
-        nxt = edges.join(users, "user_id").groupBy("movie_id").agg(F.min("label").alias("label"))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.alias("n").join(films.alias("o"), "movie_id").where(
-            F.col("n.label") != F.col("o.label")
-        ).limit(1).count()
-        films = nxt
-        if changed == 0:
-            break
-    users = edges.join(films, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
-    n_films = films.groupBy("label").agg(F.count(F.lit(1)).alias("n_films"))
-    n_users = users.groupBy("label").agg(F.count(F.lit(1)).alias("n_users"))
+    film = F.struct(F.lit(0).alias("kind"), F.col("movie_id").alias("id"))
+    user = F.struct(F.lit(1).alias("kind"), F.col("user_id").alias("id"))
+    nodes = connected_components(rating_edges(ratings).select(film.alias("a"), user.alias("b"))).select(
+        F.col("node.kind").alias("kind"), F.col("node.id").alias("id"), F.col("component.id").alias("component")
+    )
+    sizes = nodes.groupBy("component").agg(
+        F.count_if(F.col("kind") == 0).alias("n_films"), F.count_if(F.col("kind") == 1).alias("n_users")
+    )
     return (
-        films.join(n_films, "label").join(n_users, "label")
-        .select("movie_id", F.col("label").alias("component"), "n_films", "n_users")
+        nodes.where("kind = 0").join(sizes, "component")
+        .select(F.col("id").alias("movie_id"), "component", "n_films", "n_users")
     )
 
 
