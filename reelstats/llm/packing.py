@@ -33,6 +33,12 @@ from reelstats.llm.running import with_total_before
 CAPACITY = 2048
 
 
+def lowered(word: str) -> str:
+    """``word`` in lower case if that changes its letters one by one, as the vocabulary's normalizer does."""
+    low = word.lower()
+    return low if len(low) == len(word) and "\u03a3" not in word else word
+
+
 class WordIds(ChunkCodes):
     """Token ids of space-separated chunks of text.
 
@@ -52,22 +58,26 @@ class WordIds(ChunkCodes):
     def __missing__(self, chunk: str) -> bytes:
         if chunk[-1:] in (",", ".") and chunk[-2:-1].isalpha():
             return self[chunk[:-1]] + self[chunk[-1]]
-        if chunk.isascii() and chunk.isalpha() and not chunk.islower():
-            return self[chunk.lower()]
+        if chunk.isalpha() and lowered(chunk) != chunk:
+            return self[lowered(chunk)]
         ids = self[chunk] = array("I", self.model.encode(chunk, add_special_tokens=False).ids).tobytes()
         return ids
 
     def learn(self, chunks: list[str]) -> None:
         """Encode new plain words together, which is quicker than one by one."""
         super().learn(chunks)
-        plain = {(c.lower() if c.isascii() else c).rstrip(",.") for c in chunks if c not in self}
-        plain = [c for c in plain if c not in self and c.isalpha() and c == c.lower()]
+        plain = {lowered(c.rstrip(",.")) for c in chunks if c not in self}
+        plain = [c for c in plain if c not in self and c.isalpha()]
         for k in range(0, len(plain), 1000):
             words = plain[k:k + 1000]
             ids = np.array(self.model.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
             stops = np.flatnonzero(self.ends_word[ids]) + 1
             if len(stops) == len(words):  # else some word has several parts; it is encoded alone later
-                self.update(zip(words, (x.tobytes() for x in np.split(ids, stops[:-1])), strict=True))
+                data, ends = ids.tobytes(), (4 * stops).tolist()
+                self.update(zip(words, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return super().encode(pc.replace_substring(texts, "\n", " "))
 
 
 _WORD_IDS: dict[str, WordIds] = {}

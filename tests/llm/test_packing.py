@@ -68,7 +68,7 @@ def test_ids_equal_those_of_the_whole_text(vocabulary):
     from tokenizers import Tokenizer
 
     texts = [
-        "", " ", "Hello,  World. it's\tfine... don't, A.B. x,. 12,5. <|endoftext|> <|ENDOFTEXT|>", "İstanbul ÉCOLE, straße ǅ क़ éá. ",
+        "", " ", "Hello,  World. it's\tfine... don't, A.B. x,. 12,5. <|endoftext|> <|ENDOFTEXT|>", "ΟΔΟΣ ΑΣ. Ñandú, İstanbul ÉCOLE, straße ǅ क़ éá. ",
         "́a b c\x1cd", "UPPER lower MiXed, ok.", "a\nb\r\nc", "".join(chr(c) for c in range(32, 700)), " ".join(chr(c) for c in range(32, 9000)),
     ]
     got, at = packing.WordIds(vocabulary).encode(pa.array(texts))
