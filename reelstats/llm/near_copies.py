@@ -10,10 +10,10 @@ thrown however large the document is.
 
 Signatures are cut into bands. Documents that share a band are candidates, and
 an exact comparison of the shingle sets decides. A band's documents are first
-compared with one of them, picked anew for every band, so that a large group of
-copies costs a few comparisons for each member. Only documents of a band
-that are then still in different classes are compared one by one; no candidate
-is left out.
+compared with the one that shares most bands with others, so that a large group of
+copies costs a few comparisons for each member. Only documents of a band that are
+then still in different classes are compared with all others of the band; no
+candidate is left out.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ from reelstats.operators.components import connected_components
 
 WORDS, SIMILAR = 5, 0.8
 BANDS, ROWS = 25, 4
+#: Larger bands are compared in blocks of so many documents, smaller ones pair by pair.
+SMALL_BAND, BLOCK = 32, 2048
 TOKEN = re.compile(r"\w+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -149,10 +152,13 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(cut, schema)
 
 
+def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    return tables.written(_shingle_sets(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])), "shingle_sets")
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """The ``pairs`` (a, b) whose shingle sets have a Jaccard similarity of ``least`` or more."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = tables.written(_shingle_sets(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])), "shingle_sets")
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b"
     )
@@ -160,6 +166,49 @@ def _similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return both.where(shared >= least * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _first_links(strays: pd.DataFrame, others: pd.DataFrame, least: float) -> pd.DataFrame:
+    """For each class of ``others``, a link to each of the ``strays`` that has one."""
+    items, owner = np.concatenate(strays["items"].to_list()), np.repeat(np.arange(len(strays)), strays["items"].map(len))
+    order = np.argsort(items, kind="stable")
+    items, owner, sizes = items[order], owner[order], strays["items"].map(len).to_numpy()
+    found = {}
+    for one, own, other in zip(others["id"], others["own"], others["items"], strict=True):
+        low, high = np.searchsorted(items, other, "left"), np.searchsorted(items, other, "right")
+        n = high - low
+        at = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        shared = np.bincount(owner[at], minlength=len(sizes))
+        for k in np.flatnonzero(shared >= least * (sizes + len(other) - shared)):
+            if strays["id"].iat[k] != one:
+                found.setdefault((k, own), (strays["id"].iat[k], one))
+    return pd.DataFrame(list(found.values()), columns=["a", "b"])
+
+
+def _similar_in_blocks(members: DataFrame, docs: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
+    """Links of the documents outside a group's main class to the group's other classes.
+
+    ``members`` has ``main`` (the group), ``id`` and ``own`` (its class). Blocks of
+    these documents meet blocks of all members, so a task holds two blocks however
+    large the group is, and gives out a link for each class met, not all pairs.
+    """
+    members = members.distinct().join(_sets_of(members.select(F.col("id").alias("doc_id")).distinct(), docs), "id")
+    strays = F.col("own") != F.col("main")
+    sizes = members.groupBy("main").agg(F.ceil(F.count_if(strays) / block).alias("rows"), F.ceil(F.count(F.lit(1)) / block).alias("cols"))
+    members = members.join(sizes, "main")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one of its own blocks, once for every block of the other side."""
+        return rows.withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s"))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
+
+    key = ["main", "row", "col"]
+    columns = [*key, "id", "own", "items"]
+    left, right = dealt(members.where(strays), "row", "col").select(*columns), dealt(members, "col", "row").select(*(F.col(c).alias(c) for c in columns))
+    id_type = members.schema["id"].dataType
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(
+        lambda a, b: _first_links(a, b, least) if len(a) and len(b) else pd.DataFrame({"a": [], "b": []}),
+        T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)]),
+    )
+
+
 def near_copy_classes(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     """``doc_id``, ``class_id`` and ``kept`` for every row of ``docs`` (doc_id, text).
 
@@ -176,26 +225,30 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     firsts = signed.join(copies.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     banded = tables.written(firsts.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")), "bands")
 
-    pivots = banded.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band").alias("h"), "id")).alias("p"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = tables.written(banded.join(shared, "band"), "shared_bands")
+    # An original shares more bands with its copies than they do with each other, so the best known document leads its bands.
+    known = shared.groupBy("id").agg(F.sum("n").alias("known"))
+    pivots = shared.join(known, "id").groupBy("band").agg(F.max(F.struct("known", "id")).alias("p"))
     pairs = tables.written(
-        banded.join(pivots.select("band", F.col("p.id").alias("pivot")), "band").where("id != pivot")
+        shared.join(pivots.select("band", F.col("p.id").alias("pivot")), "band").where("id != pivot")
         .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct(), "pivot_pairs",
     )
     links = tables.written(_similar(pairs, docs, least), "links")
     classes = connected_components(links)
 
     # Bands whose documents are in several classes: compare what isn't in the band's main class with the others.
-    member = banded.join(pivots.select("band"), "band", "left_semi").join(classes, F.col("id") == F.col("node"), "left").select(
-        "band", "id", F.coalesce("component", "id").alias("own")
-    )
+    member = shared.join(classes, F.col("id") == F.col("node"), "left").select("band", "n", "id", F.coalesce("component", "id").alias("own"))
     mixed_bands = member.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.mode("own", True).alias("main")).where("low != high")
     member = tables.written(member.join(mixed_bands.select("band", "main"), "band"), "mixed_bands")
-    rest = member.where("own != main").select("band", F.col("id").alias("other"), F.col("own").alias("other_own"))
+    small = member.where(F.col("n") <= SMALL_BAND)
+    rest = small.where("own != main").select("band", F.col("id").alias("other"), F.col("own").alias("other_own"))
     more = (
-        member.join(rest, "band").where("own != other_own").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        small.join(rest, "band").where("own != other_own").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         .distinct().join(pairs, ["a", "b"], "left_anti")
     )
     more = _similar(tables.written(more, "band_pairs"), docs, least)
+    more = more.unionAll(_similar_in_blocks(member.where(F.col("n") > SMALL_BAND).select("main", "id", "own"), docs, least))
     same_text = signed.join(copies, "copy").where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     classes = connected_components(links.unionAll(more).unionAll(same_text))
     found = docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")

@@ -39,14 +39,16 @@ def plain_classes(docs):
     return own
 
 
-def test_classes_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("small_band", [32, 1])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, small_band):
+    monkeypatch.setattr(nc, "SMALL_BAND", small_band)
     rng = random.Random(5)
     words = [f"w{i}" for i in range(2000)]
     docs = [(i, " ".join(rng.choices(words, k=rng.choice([3, 40, 300])))) for i in range(60)]
     base = rng.choices(words, k=200)
     for i in range(100, 220):  # many near copies, pairs of which lie on either side of the bound
         copy = list(base)
-        for k in rng.sample(range(200), rng.choice([1, 3, 4])):
+        for k in rng.sample(range(200), rng.choice([1, 4, 7, 9])):
             copy[k] = rng.choice(words)
         docs.append((i, " ".join(copy)))
     docs += [(i, docs[rng.randrange(60)][1]) for i in range(300, 340)]
