@@ -152,13 +152,8 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(cut, schema)
 
 
-def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
-    return tables.written(_shingle_sets(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])), "shingle_sets")
-
-
-def _similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """The ``pairs`` (a, b) whose shingle sets have a Jaccard similarity of ``least`` or more."""
-    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
+def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` (a, b) whose shingle ``sets`` have a Jaccard similarity of ``least`` or more."""
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b"
     )
@@ -183,14 +178,14 @@ def _first_links(strays: pd.DataFrame, others: pd.DataFrame, least: float) -> pd
     return pd.DataFrame(list(found.values()), columns=["a", "b"])
 
 
-def _similar_in_blocks(members: DataFrame, docs: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
+def _similar_in_blocks(members: DataFrame, sets: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
     """Links of the documents outside a group's main class to the group's other classes.
 
     ``members`` has ``main`` (the group), ``id`` and ``own`` (its class). Blocks of
     these documents meet blocks of all members, so a task holds two blocks however
     large the group is, and gives out a link for each class met, not all pairs.
     """
-    members = members.distinct().join(_sets_of(members.select(F.col("id").alias("doc_id")).distinct(), docs), "id")
+    members = members.distinct().join(sets, "id")
     strays = F.col("own") != F.col("main")
     sizes = members.groupBy("main").agg(F.ceil(F.count_if(strays) / block).alias("rows"), F.ceil(F.count(F.lit(1)) / block).alias("cols"))
     members = members.join(sizes, "main")
@@ -227,6 +222,9 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
 
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = tables.written(banded.join(shared, "band"), "shared_bands")
+    # These ids grow with the corpus, so the join is never left to a broadcast.
+    ids = shared.select(F.col("id").alias("doc_id")).distinct().hint("merge")
+    sets = tables.written(_shingle_sets(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])), "shingle_sets")
     # An original shares more bands with its copies than they do with each other, so the best known document leads its bands.
     known = shared.groupBy("id").agg(F.sum("n").alias("known"))
     pivots = shared.join(known, "id").groupBy("band").agg(F.max(F.struct("known", "id")).alias("p"))
@@ -234,7 +232,7 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
         shared.join(pivots.select("band", F.col("p.id").alias("pivot")), "band").where("id != pivot")
         .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct(), "pivot_pairs",
     )
-    links = tables.written(_similar(pairs, docs, least), "links")
+    links = tables.written(_similar(pairs, sets, least), "links")
     classes = connected_components(links)
 
     # Bands whose documents are in several classes: compare what isn't in the band's main class with the others.
@@ -247,8 +245,8 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
         small.join(rest, "band").where("own != other_own").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         .distinct().join(pairs, ["a", "b"], "left_anti")
     )
-    more = _similar(tables.written(more, "band_pairs"), docs, least)
-    more = more.unionAll(_similar_in_blocks(member.where(F.col("n") > SMALL_BAND).select("main", "id", "own"), docs, least))
+    more = _similar(tables.written(more, "band_pairs"), sets, least)
+    more = more.unionAll(_similar_in_blocks(member.where(F.col("n") > SMALL_BAND).select("main", "id", "own"), sets, least))
     same_text = signed.join(copies, "copy").where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     classes = connected_components(links.unionAll(more).unionAll(same_text))
     found = docs.select("doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
