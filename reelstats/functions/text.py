@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 # Leading and trailing characters U+0000 to U+0020 (space, tab, CR, LF and the
 # other control characters). F.trim only removes spaces, so a regex is used.
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Whole numbers: optional sign, then digits.
-SIGNED_INT_PATTERN = r"^[+-]?[0-9]+$"
+SIGNED_INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Unsigned digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # Decimal numbers: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. NaN and Infinity are deliberately not matched.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

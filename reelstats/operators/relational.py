@@ -14,9 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Code tables (age bands, occupations) are joined to large tables. They are
-# broadcast only after a cheap count proves they are below this bound.
-SMALL_TABLE_ROWS = 100_000
 
 
 def project(df: DataFrame, *cols: str | Column) -> DataFrame:
@@ -37,36 +34,20 @@ def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Bind a table to a record type by column name.
 
-    A missing column is an error; extra columns are dropped. Values are cast
-    with ANSI semantics so an unconvertible value fails the job instead of
-    silently turning into NULL.
+    A missing column is an error; extra columns are dropped. A value that does
+    not convert fails the job, whichever columns are used later and whether or
+    not the session casts strictly.
     """
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise ValueError(f"missing columns for record type: {', '.join(missing)}")
-    return df.select(
-        *[
-            (F.col(f.name) if df.schema[f.name].dataType == f.dataType
-             else F.col(f.name).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-
-
-def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce a table whose rows with equal keys are identical copies."""
-    return df.dropDuplicates(list(keys))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.
-
-    Otherwise the plain DataFrame is returned and Spark (with adaptive
-    execution) chooses the join strategy from runtime statistics.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cast = [f for f in schema.fields if df.schema[f.name].dataType != f.dataType]
+    for f in cast:
+        value = F.col(f.name)
+        fail = F.raise_error(F.concat(F.lit(f"{f.name} does not convert: "), value.cast("string")))
+        df = df.where(F.when(value.isNotNull() & value.try_cast(f.dataType).isNull(), fail.cast("boolean")).otherwise(True))
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) if f in cast else f.name for f in schema.fields])
 
 
 def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

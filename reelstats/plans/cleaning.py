@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.text import strip_blanks
-from reelstats.operators.relational import bounded_broadcast
 from reelstats.plans.common import film_rows, profiles
 from reelstats.session import job_folder
 from reelstats.sources import warehouse as wh
@@ -111,7 +110,7 @@ def viewers_clean(viewers: DataFrame) -> DataFrame:
     )
 
 
-_YEAR_SUFFIX = r"^(.*)\(([0-9]{4})\)$"
+_YEAR_SUFFIX = r"(?s)^(.*)\(([0-9]{4})\)\z"
 
 
 def clean_genres(genres: Column) -> Column:
@@ -133,8 +132,8 @@ def films_clean_with_year(films: DataFrame) -> DataFrame:
 
 def viewers_with_labels(viewers: DataFrame, age_bands: DataFrame, occupations: DataFrame) -> DataFrame:
     """Profiles with the age-band label and occupation name attached."""
-    labels = bounded_broadcast(age_bands.select("age", F.col("label").alias("age_label")))
-    names = bounded_broadcast(occupations.select("occupation_id", "occupation"))
+    labels = age_bands.select("age", F.col("label").alias("age_label"))
+    names = occupations.select("occupation_id", "occupation")
     return (
         profiles(viewers)
         .join(labels, "age", "left")

@@ -181,17 +181,15 @@ def run_daily_batch(
 ) -> DataFrame:
     """Ingest the day's drops, upsert users and films, rebuild the rankings.
 
-    Each output is written with overwrite of its ``run_date`` partition, so
-    re-running a day replaces that day's output instead of adding to it.
+    Each output overwrites its ``run_date`` folder, so re-running a day replaces
+    that day's output, also where the new run has no rows for it.
     """
     run_date = run_date or _dt.datetime.now(_dt.timezone.utc).date().isoformat()
     rl, vl, fl = (wh.rating_lines(spark, base_dir), wh.viewer_lines(spark, base_dir),
                   wh.film_lines(spark, base_dir))
 
     def put(df: DataFrame, name: str) -> None:
-        (df.withColumn("run_date", F.lit(run_date)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
-         .parquet(os.path.join(lake_root, name)))
+        df.write.mode("overwrite").parquet(_day_path(lake_root, name, run_date))
 
     put(drops.quarantined_rating_lines(rl), "rating_quarantine")
     put(viewer_line_rejects(vl), "viewer_quarantine")
@@ -200,16 +198,19 @@ def run_daily_batch(
     put(upsert_films(wh.films(spark, base_dir), fl), "films")
     users = _day(spark, lake_root, "viewers", run_date)
     films = _day(spark, lake_root, "films", run_date)
-    new_rows = drops.valid_rating_rows(rl).select("user_id", "movie_id", "rating", "ts")
-    all_ratings = wh.ratings(spark, base_dir).unionByName(new_rows)
+    put(drops.valid_rating_rows(rl).select("user_id", "movie_id", "rating", "ts"), "ratings")
+    all_ratings = wh.ratings(spark, base_dir).unionByName(_day(spark, lake_root, "ratings", run_date))
     report = ranking_sections(all_ratings, users, films.select("movie_id", "title"))
     put(report.select("section", "rank", "movie_id", "title", "metric"), "rankings")
     return _day(spark, lake_root, "rankings", run_date)
 
 
 def _day(spark: SparkSession, lake_root: str, name: str, run_date: str) -> DataFrame:
-    path = os.path.join(lake_root, name)
-    return spark.read.parquet(path).where(F.col("run_date") == run_date).drop("run_date")
+    return spark.read.parquet(_day_path(lake_root, name, run_date))
+
+
+def _day_path(lake_root: str, name: str, run_date: str) -> str:
+    return os.path.join(lake_root, name, f"run_date={run_date}")
 
 
 # ---------------------------------------------------------------- jobs

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.relational import (
-    bounded_broadcast,
     cohort_semi_join,
     count_by,
     limit_rows,
@@ -119,7 +118,7 @@ def most_watched_per_age_all(
     people = profiles(viewers, ["age"]).where(F.col("age").isNotNull())
     counts = count_by(ratings.select("user_id", "movie_id").join(people, "user_id"), ["age", "movie_id"])
     best = top_k_per_group(counts, ["age"], by_count(), k)
-    labels = bounded_broadcast(age_bands.select("age", F.col("label").alias("age_label")))
+    labels = age_bands.select("age", F.col("label").alias("age_label"))
     return (
         attach_titles(best, films)
         .join(labels, "age", "left")
@@ -136,7 +135,7 @@ def favourites_per_occupation(
         ratings.select("user_id", "movie_id").join(people, "user_id"), ["occupation_id", "movie_id"]
     )
     best = top_k_per_group(counts, ["occupation_id"], by_count(), k)
-    names = bounded_broadcast(occupations.select("occupation_id", "occupation"))
+    names = occupations.select("occupation_id", "occupation")
     return best.join(names, "occupation_id", "left").select(
         "occupation_id", "occupation", "rank", "movie_id", "n_ratings"
     )

@@ -83,16 +83,11 @@ def approx_median(col: str, assertion: Assertion, requirement: str) -> Constrain
     return Constraint("approx_median", col, med, assertion, requirement)
 
 
-def references(col: str) -> Constraint:
-    """Placeholder kind for referential checks computed elsewhere."""
-    return Constraint("references", col, None, lambda m: m == 1.0, "== 1")
-
-
 def _uniqueness_metric(df: DataFrame, col: str) -> DataFrame:
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
     return counts.agg(
         F.try_divide(
-            F.sum(F.when(F.col("_c") == 1, F.col("_c"))).cast("double"), F.sum("_c")
+            F.sum(F.when(F.col("_c") == 1, 1).otherwise(0)).cast("double"), F.sum("_c")
         ).alias("metric")
     )
 

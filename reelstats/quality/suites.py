@@ -111,25 +111,14 @@ PROFILE_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
 
 def column_profile(df: DataFrame, columns: list[str] = PROFILE_COLUMNS) -> DataFrame:
-    """Completeness, distinct values and range of every column.
-
-    The columns are unpivoted to (column_name, value) so that one grouped
-    aggregate profiles all of them; distinct values are counted exactly on
-    the text form of the value (no precision loss for 64-bit ids).
-    """
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"),
-                 F.col(c).cast("string").alias("k"))
-        for c in columns
-    ])).alias("e")).select("e.*")
-    stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("k").isNull()).alias("n_null"),
-        F.count_distinct("k").alias("n_distinct"),
-        F.min("v").alias("min_value"),
-        F.max("v").alias("max_value"),
-        F.avg("v").alias("mean_value"),
-    )
+    """Completeness, distinct values and range of every column; one row each for an empty table too."""
+    stats = df.agg(F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(c).isNull()).alias("n_null"),
+            F.count_distinct(c).alias("n_distinct"), F.min(c).cast("double").alias("min_value"),
+            F.max(c).cast("double").alias("max_value"), F.avg(c).alias("mean_value"),
+        ) for c in columns
+    ]).alias("_columns")).select(F.inline("_columns"))
     return stats.select(
         "column_name", "n_rows", "n_null",
         F.try_divide((F.col("n_rows") - F.col("n_null")).cast("double"), F.col("n_rows")).alias("completeness"),

@@ -191,9 +191,9 @@ def strict_rating_rows(lines: DataFrame) -> DataFrame:
             F.col("line_no").cast("string"), F.lit(": "), F.col("line"),
         )
     )
-    checked = F.when(~_parsed_ok(), fail.cast("bigint")).otherwise(F.col("user_id"))
-    return typed.select(
-        checked.alias("user_id"), "movie_id", "rating", "ts"
+    # A row filter, which Spark keeps whichever columns the caller selects.
+    return typed.where(F.when(_parsed_ok(), True).otherwise(fail.cast("boolean"))).select(
+        "user_id", "movie_id", "rating", "ts"
     )
 
 
@@ -342,8 +342,7 @@ def read_delimited(
         for b in bad[1:]:
             any_bad = any_bad | b
         err = F.raise_error(F.concat(F.lit("malformed line: "), F.col("value")))
-        first_name, first_val = cols[0]
-        cols[0] = (first_name, F.when(any_bad, err.cast(schema.fields[0].dataType)).otherwise(first_val))
+        lines = lines.where(F.when(any_bad, err.cast("boolean")).otherwise(True))
     elif on_error != "null":
         raise ValueError("on_error must be 'fail' or 'null'")
     return lines.select(*[c.alias(n) for n, c in cols])

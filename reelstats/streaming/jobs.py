@@ -39,16 +39,20 @@ LINES_SCHEMA = T.StructType([
 WHOLE_STARS = [1.0, 2.0, 3.0, 4.0, 5.0]
 
 
-def rating_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def _landing(spark: SparkSession, schema: T.StructType, files_per_batch: int | None):
+    """A reader of landed files; a batch takes all that have landed unless ``files_per_batch`` bounds it."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def rating_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Rating events landing as Parquet files under ``source``."""
-    return (spark.readStream.schema(RATINGS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    return _landing(spark, RATINGS_SCHEMA, files_per_batch).parquet(source)
 
 
-def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw drop lines ``(source_file, line_no, line)`` landing under ``source``."""
-    return (spark.readStream.schema(LINES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    return _landing(spark, LINES_SCHEMA, files_per_batch).parquet(source)
 
 
 def _start(df: DataFrame, root: str, name: str, sink, mode: str = "update", trigger: dict | None = None):

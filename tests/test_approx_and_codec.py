@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import duck
+from comparing import duck
 from reelstats.functions.codec import base64_to_bytes, bytes_to_base64, bytes_to_text, text_to_bytes
 from reelstats.plans import codec, sketches
 from reelstats.sources import warehouse as wh
@@ -76,12 +76,12 @@ def test_heavy_hitters(spark, mid_dir):
 
 
 def test_known_base64_values(spark):
-    # Sample strings made up for this test (the tenth letter of the first is a 'g').
-    texts = ["abcdefghigklmnopq", "", None, "✓ à la mode 夜明け 🎬", "x" * 57, "y" * 58]
+    # Sample strings made up for this test.
+    texts = ["night bus, row 7", "", None, "✓ à la mode 夜明け 🎬", "x" * 57, "y" * 58]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     enc = df.select("t", text_to_bytes("t").alias("b")).select("t", "b", bytes_to_base64("b").alias("e"))
     rows = {r.t: r for r in enc.collect()}
-    assert rows["abcdefghigklmnopq"].e == "YWJjZGVmZ2hpZ2tsbW5vcHE="
+    assert rows["night bus, row 7"].e == "bmlnaHQgYnVzLCByb3cgNw=="
     assert rows[""].e == "" and bytes(rows[""].b) == b""
     assert rows[None].e is None
     for t in texts[3:]:

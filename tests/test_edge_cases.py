@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from reelstats.functions.codec import base64_to_bytes
+from reelstats.functions.text import strip_blanks
 from reelstats.operators.relational import conform_schema, secondary_sort
 from reelstats.plans import audience, cleaning, ingest, rankings
 from reelstats.plans.audience import RATING_RECORD
@@ -107,13 +109,12 @@ def test_zip_and_title_text_unchanged(spark):
 
 
 def test_pair_sort_numeric_order_at_int_limits(spark):
-    # The seven-pair sort example, plus keys at the 32-bit limits and damaged lines.
-    raw = ["2 4", "2 10", "3 6", "2 5", "4 1", "4 2", "1 5",
+    # Pairs made up for the test, with keys at the 32-bit limits and damaged lines.
+    raw = ["7 30", "12 9", "7 4", "12 11", "-3 8",
            "2147483647 0", "-2147483648 0", "2147483648 1", "8  3", "x 1", "", "9"]
     df = spark.createDataFrame([(x,) for x in raw], "line string")
     got = [(r.first, r.second) for r in ingest.pair_sort(df).orderBy("pos").collect()]
-    assert got == [(2147483647, 0), (4, 2), (4, 1), (3, 6), (2, 10), (2, 5), (2, 4), (1, 5),
-                   (-2147483648, 0)]
+    assert got == [(2147483647, 0), (12, 11), (12, 9), (7, 30), (7, 4), (-3, 8), (-2147483648, 0)]
 
 
 def test_secondary_sort_is_numeric(spark):
@@ -130,19 +131,38 @@ def test_conform_schema_rejects_missing_and_bad_values(spark):
         conform_schema(bad, RATING_RECORD).collect()
 
 
-def test_product_suite_on_five_items(spark):
+def test_product_suite_finds_repeated_ids_and_negative_views(spark):
+    # Products made up for the test.
     items = spark.createDataFrame([
-        (1, "A", "plain", "high", 0, None), (2, "B", "at http://b.example", None, 0, None),
-        (3, None, None, "low", 5, None), (4, "D", "see https://d.example", "low", 10, None),
-        (5, "E", None, "high", 12, None),
+        (21, "Kettle", "https://shop.example/kettle", "low", 40, None), (21, "Kettle", "https://shop.example/k2", "low", 41, None),
+        (35, "Lamp", "http://shop.example/lamp", "high", -1, None), (36, "Rug", "ftp://shop.example/rug", "high", 7, None),
     ], "id long, product_name string, description string, priority string, num_views long, note_b64 string")
     res = {(r.constraint, r.column_name): r for r in suites.products_quality_suite(items).collect()}
+    assert res[("uniqueness", "id")].status == "Failure" and res[("uniqueness", "id")].metric == pytest.approx(0.5)
+    assert res[("non_negative", "num_views")].status == "Failure"
+    assert res[("completeness", "product_name")].status == "Success"
     failed = {k for k, r in res.items() if r.status == "Failure"}
-    assert failed == {("completeness", "product_name"), ("url_share", "description")}
-    assert res[("approx_median", "num_views")].metric == 5.0
-    assert res[("url_share", "description")].metric == pytest.approx(0.4)
-    assert {r.suite_status for r in res.values()} == {"Error"}
-    assert suites.products_quality_failures(items).count() == 2
+    assert suites.products_quality_failures(items).count() == len(failed)
+
+
+def test_uniqueness_is_zero_where_every_value_repeats(spark):
+    df = spark.createDataFrame([(1,), (1,), (2,), (2,)], "id long")
+    assert C.run_checks(df, [C.uniqueness("id")]).first().metric == 0
+
+
+def test_strict_reads_fail_whatever_is_selected(spark):
+    lines = spark.createDataFrame([("f", 1, "1::2::3::4"), ("f", 2, "1::2::3")], LINES)
+    bad = spark.createDataFrame([(1, 2, "abc", 4), (1, 10, "3", 4)], "user_id long, movie_id long, rating string, ts long")
+    typed = conform_schema(bad, RATING_RECORD)
+    for df in (drops.strict_rating_rows(lines), typed, typed.where("movie_id = 10")):
+        for use in (df, df.select("ts")):
+            with pytest.raises(Exception):
+                use.count()
+
+
+def test_only_blanks_at_the_very_end_are_stripped(spark):
+    row = spark.createDataFrame([("a \u2028", "YWJj\u2028")], "a string, b string")
+    assert row.select(strip_blanks("a"), base64_to_bytes("b")).first()[:] == ("a \u2028", None)
 
 
 def test_empty_table_metrics_fail(spark):
@@ -152,7 +172,7 @@ def test_empty_table_metrics_fail(spark):
     assert res[("completeness", "rating")].metric is None
     assert all(r.status == "Failure" for r in res.values())
     prof = {r.column_name: r for r in suites.column_profile(empty).collect()}
-    assert prof == {} or all(r.completeness is None for r in prof.values())
+    assert set(prof) == {"user_id", "movie_id", "rating", "ts"} and all(r.n_rows == 0 and r.completeness is None for r in prof.values())
 
 
 def test_uniqueness_skips_nulls(spark):
