@@ -31,7 +31,8 @@ def sketch(text: Column, k: int = K, words: int = WORDS) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(p) - (words - 1), F.lit(1)))
         return F.transform(starts, lambda i: F.shiftrightunsigned(F.xxhash64(F.slice(p, i, words)), 64 - BITS))
 
-    hashes = F.when(parts[0] == "", F.array().cast("array<bigint>")).otherwise(of(parts))
+    # Bound to a lambda's variable, the words are split once, not once for each shingle.
+    hashes = F.transform(F.array(parts), lambda p: F.when(p[0] == "", F.array().cast("array<bigint>")).otherwise(of(p)))[0]
     return least(hashes, k)
 
 
