@@ -25,14 +25,18 @@ def sketch(text: Column, k: int = K, words: int = WORDS) -> Column:
     Words are what white space separates. A text with fewer than ``words`` words
     is one shingle; one without words has an empty sketch.
     """
-    parts = F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " ")), " ")
-
-    def of(p: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(p) - (words - 1), F.lit(1)))
-        return F.transform(starts, lambda i: F.shiftrightunsigned(F.xxhash64(F.slice(p, i, words)), 64 - BITS))
-
-    # Bound to a lambda's variable, the words are split once, not once for each shingle.
-    hashes = F.transform(F.array(parts), lambda p: F.when(p[0] == "", F.array().cast("array<bigint>")).otherwise(of(p)))[0]
+    # Single spaces, which most words have between them, need no replacing.
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\S ]\s*| \s+", " ")
+    codes = F.transform(F.split(F.trim(spaced), " "), lambda word: F.xxhash64(word))
+    no_words = F.array().cast("array<bigint>")
+
+    def shingles(c: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(c) - words, F.lit(0)))
+        hashed = F.transform(starts, lambda i: F.shiftrightunsigned(F.xxhash64(*(F.get(c, i + n) for n in range(words))), 64 - BITS))
+        return F.when(c[0] == F.xxhash64(F.lit("")), no_words).otherwise(hashed)
+
+    # Bound to a lambda's variable, the words are hashed once, not once for each shingle.
+    hashes = F.transform(F.array(codes), shingles)[0]
     return least(hashes, k)
 
 
