@@ -128,5 +128,21 @@ def test_jdbc_extract_and_incremental(spark, tmp_path):
     again, mark2 = jdbc.incremental_extract(spark, url, "stock", lake, options=DERBY)
     assert again.count() == 0 and mark2 == mark
     assert sorted(r.id for r in jdbc.lake_copy(spark, lake).collect()) == [2, 3]
+    assert jdbc.stored_mark(spark, os.path.join(lake, "_marks"))[2] == 2  # runs count up, whatever the clock says
     pushed = jdbc.changed_rows(spark, url, "stock", mark, options=DERBY)
     assert "GreaterThan(updated_at" in pushed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sorted_lines_are_written_in_order(spark, small_dir, tmp_path):
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalescing)
+    spark.conf.set(coalescing, "false")  # or this little text would be a single part
+    try:
+        found = ingest.sorted_rating_lines(wh.rating_lines(spark, small_dir))
+    finally:
+        spark.conf.set(coalescing, before)
+    path = tmp_path / "sorted"
+    ingest.write_sorted_lines(found, str(path))
+    parts = sorted(path.glob("part-*"))
+    written = [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
+    assert len(parts) > 1 and written == [r.line for r in found.orderBy("pos").collect()]
