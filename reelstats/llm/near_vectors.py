@@ -9,8 +9,9 @@ long as much of what it sees is within range. An exact count for a sample of
 the vectors audits the search, which is repeated with a wider beam where it
 missed links. Cosines are checked in double precision.
 
-Spark deals the vectors of a label out to regions around sampled vectors, each vector to
-several nearby ones. A link found in several regions counts in one only.
+A label with more vectors than one task should hold is cut into blocks of nearby
+vectors. Each block is searched as above, and each two blocks that are near enough to
+hold links are compared pair by pair, so no link is lost between them.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from reelstats.llm import tables
 from reelstats.operators.components import connected_components
 
 SIMILAR = 0.93
-REGION, OVERLAP, MOST_REGIONS = 8192, 4, 4096
+REGION, MOST_REGIONS = 8192, 4096
 CLUSTER, CANDIDATES, RANDOM, DEGREE, SLACK = 1024, 48, 16, 24, 1.2
 BEAM, AUDITED, RECALL = 32, 64, 0.99
 
@@ -138,52 +139,113 @@ def linked(vectors: np.ndarray, least: float = SIMILAR, seed: int = 3) -> np.nda
     return found | found.T
 
 
-def _in_region(frame: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links counted in this region, and the least vector that links lead to within it."""
-    frame = frame.sort_values("first", ignore_index=True)
-    found = linked(np.stack(frame["embedding"].to_numpy()).astype(np.float64), least)
-    own, before = np.arange(len(frame)), None
-    while before is None or (own != before).any():
-        before = own
-        own = np.array([min(own[k], own[row].min(initial=len(own))) for k, row in enumerate(found)])
-    regions = np.stack(frame["regions"].to_numpy())
-    if regions.shape[1] > 1:  # a pair counts in the least region that both are in
-        here = frame["region"].iloc[0]
-        for k in range(len(frame)):
-            others = np.flatnonzero(found[k])
-            shared = np.where((regions[others][:, :, None] == regions[k]).any(axis=2), regions[others], np.iinfo(np.int64).max)
-            found[k, others] = shared.min(axis=1) == here
-    return pd.DataFrame({"first": frame["first"], "links": found @ frame["copies"].to_numpy(np.int64), "towards": frame["first"].to_numpy()[own]})
-
-
-def _with_regions(distinct: DataFrame, region: int) -> DataFrame:
-    """``distinct`` with the ``regions`` of its ``space`` (label and length) that each vector belongs to."""
+def crossing(rows: np.ndarray, cols: np.ndarray, least: float = SIMILAR) -> np.ndarray:
+    """Which of the nonzero vectors ``rows`` have a cosine of ``least`` or more with which of ``cols``."""
+    rows, cols = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (rows, cols))
+    found = np.zeros((len(rows), len(cols)), bool)
+    for k in range(0, len(rows), 256):
+        found[k:k + 256] = rows[k:k + 256] @ cols.T >= least
+    return found
+
+
+def _totals(found: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """The sum of ``copies`` over each row's links, a few rows at a time as numbers need more room than the links."""
+    return np.concatenate([found[k:k + 256] @ copies for k in range(0, len(found), 256)])
+
+
+def _leaders(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column, a row that links lead to: the same for all that are linked; -1 without links."""
+    rows, cols = np.full(found.shape[0], -1), np.full(found.shape[1], -1)
+    for k in np.flatnonzero(found.any(axis=1)):
+        step = np.array([k]) if rows[k] < 0 else np.zeros(0, np.int64)
+        while len(step):
+            rows[step] = k
+            across = np.flatnonzero(found[step].any(axis=0) & (cols < 0))
+            cols[across] = k
+            step = np.flatnonzero(found[:, across].any(axis=1) & (rows < 0))
+    return rows, cols
+
+
+def _between_blocks(frame: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links between two blocks, or within one, as a count for each vector and one that links lead to."""
+    one = frame["block"] == frame["a"]
+    same = frame["a"].iloc[0] == frame["b"].iloc[0]
+    rows = frame[one].sort_values("first", ignore_index=True)
+    cols = rows if same else frame[~one].sort_values("first", ignore_index=True)
+    if not len(rows) or not len(cols):
+        return pd.DataFrame({"first": frame["first"], "links": 0, "towards": frame["first"]})
+    x, y = (np.stack(side["embedding"].to_numpy()).astype(np.float64) for side in (rows, cols))
+    found = linked(x, least) if same else crossing(x, y, least)
+    sides = []
+    for side, leader, links in zip(
+        (rows, cols), _leaders(found),
+        (_totals(found, cols["copies"].to_numpy(np.int64)), 0 if same else _totals(found.T, rows["copies"].to_numpy(np.int64))), strict=True,
+    ):
+        towards = np.where(leader < 0, side["first"], rows["first"].to_numpy()[leader])
+        sides.append(pd.DataFrame({"first": side["first"], "links": links, "towards": towards}))
+    return pd.concat(sides)
+
+
+def _block_pairs(located: DataFrame, centres: dict[str, np.ndarray], region: int, least: float) -> list[tuple]:
+    """For each block (space, region, part): its number, and the pairs of blocks to compare that it is in.
+
+    Two vectors are no further apart than ``least`` allows only if their regions'
+    centres are no further apart than that and both regions' radii.
+    """
+    blocks: dict[str, list[tuple]] = {}
+    for r in located.groupBy("space", "near.region").agg(F.count(F.lit(1)).alias("n"), F.max("near.angle").alias("radius")).collect():
+        if r["space"] in centres:
+            parts = -(-r["n"] // region)
+            blocks.setdefault(r["space"], []).extend((r["region"], part, parts, r["radius"]) for part in range(parts))
+    out = []
+    for space, own in blocks.items():
+        at, radius = np.array([b[0] for b in own]), np.array([b[3] for b in own])
+        for k, (place, part, parts, _) in enumerate(own):
+            apart = np.arccos(np.clip(centres[space][at] @ centres[space][place], -1, 1))
+            meets = np.flatnonzero(apart <= radius + radius[k] + np.arccos(np.clip(least, -1, 1)) + 1e-3)
+            pairs = [(min(k, m), max(k, m)) for m in {k, *meets.tolist()}]
+            out.append((space, place, part, parts, k, pairs))
+    return out
+
+
+def _in_blocks(distinct: DataFrame, region: int, least: float) -> DataFrame:
+    """``distinct`` with its ``block``, once for each pair of blocks (``a``, ``b``) to compare.
+
+    A ``space`` (label and length) of up to ``region`` vectors is one block. A larger
+    one is cut into regions around sampled vectors, and those into blocks of about ``region``.
+    """
     sizes = {r["space"]: r["count"] for r in distinct.groupBy("space").count().collect()}
-    wanted = {space: min(MOST_REGIONS, -(-n // region)) for space, n in sizes.items()}
-    many = [space for space, k in wanted.items() if k > 1]
+    many = {space: min(MOST_REGIONS, -(-n // region)) for space, n in sizes.items() if n > region}
     if not many:
-        return distinct.withColumn("regions", F.array(F.lit(0).cast("long")))
+        return distinct.withColumns({name: F.lit(0) for name in ("block", "a", "b")})
     share = F.lit(0.0)
-    for space in many:
-        share = F.when(F.col("space") == space, F.lit(wanted[space] / sizes[space])).otherwise(share)
+    for space, k in many.items():
+        share = F.when(F.col("space") == space, F.lit(k / sizes[space])).otherwise(share)
     drawn = distinct.where(F.pmod(F.xxhash64("first"), F.lit(1 << 30)) < share * (1 << 30)).select("space", "embedding").toPandas()
     centres = {}
-    for space, own in drawn.groupby("space"):
-        c = np.stack(own["embedding"].to_numpy()).astype(np.float32)
+    for space in many:
+        own = drawn.loc[drawn["space"] == space, "embedding"]
+        c = np.stack(own.to_numpy()).astype(np.float64) if len(own) else np.ones((1, int(space.split("/")[0])))
         centres[space] = c / np.linalg.norm(c, axis=1, keepdims=True)
 
-    @F.pandas_udf("array<long>")
-    def near(spaces: pd.Series, vectors: pd.Series) -> pd.Series:
-        out = pd.Series([[0]] * len(spaces), dtype=object)
-        for space, rows in spaces.groupby(spaces).groups.items():
-            if space in centres:
-                places = spaces.index.get_indexer(rows)
-                scores = np.stack(vectors.to_numpy()[places]).astype(np.float32) @ centres[space].T
-                for k, regions in zip(places, np.sort(np.argsort(-scores, axis=1)[:, :OVERLAP], axis=1), strict=True):
-                    out.iat[k] = regions
-        return out
+    @F.pandas_udf("region int, angle double")
+    def near(spaces: pd.Series, vectors: pd.Series) -> pd.DataFrame:
+        out = np.zeros((len(spaces), 2))
+        for space in set(spaces) & set(centres):
+            rows = np.flatnonzero(spaces == space)
+            x = np.stack(vectors.to_numpy()[rows]).astype(np.float64)
+            scores = x @ centres[space].T / np.linalg.norm(x, axis=1, keepdims=True)
+            out[rows] = np.column_stack([scores.argmax(axis=1), np.arccos(np.clip(scores.max(axis=1), -1, 1))])
+        return pd.DataFrame({"region": out[:, 0].astype(np.int32), "angle": out[:, 1]})
 
-    return distinct.withColumn("regions", near("space", "embedding"))
+    located = distinct.withColumn("near", near("space", "embedding"))
+    meets = distinct.sparkSession.createDataFrame(
+        _block_pairs(located, centres, region, least), "_space string, _region int, _part long, _parts long, block int, pairs array<struct<a:int,b:int>>"
+    )
+    part = F.pmod(F.xxhash64("first", F.lit(7)), F.col("_parts"))
+    alone = F.array(F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")))
+    placed = located.join(F.broadcast(meets), (F.col("space") == F.col("_space")) & (F.col("near.region") == F.col("_region")) & (part == F.col("_part")), "left")
+    return placed.select(*distinct.columns, F.coalesce("block", F.lit(0)).alias("block"), F.explode(F.coalesce("pairs", alone)).alias("p")).select("*", "p.a", "p.b").drop("p")
 
 
 def near_vector_classes(vectors: DataFrame, least: float = SIMILAR, region: int = REGION) -> DataFrame:
@@ -195,17 +257,18 @@ def near_vector_classes(vectors: DataFrame, least: float = SIMILAR, region: int
     null, zero or holds null or non-finite numbers, have no links; nor have
     vectors of different lengths. Equal vectors are searched once and count each.
     """
-    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
+    single = vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType())
+    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"))
     sound = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
     usable = rows.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & sound)
     key = ["label", "embedding"]
     distinct = tables.written(usable.groupBy(*key).agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct_vectors")
     space = F.concat(F.size("embedding"), F.lit("/"), F.col("label").cast("string"))
-    placed = _with_regions(distinct.withColumn("space", space), region).withColumn("region", F.explode("regions"))
+    placed = _in_blocks(distinct.withColumn("space", space), region, least)
     id_type = vectors.schema["vec_id"].dataType
     schema = T.StructType([T.StructField("first", id_type), T.StructField("links", T.LongType()), T.StructField("towards", id_type)])
     found = tables.written(
-        placed.groupBy("space", "region").applyInPandas(lambda frame: _in_region(frame, least), schema), "vector_links"
+        placed.groupBy("space", "a", "b").applyInPandas(lambda frame: _between_blocks(frame, least), schema), "vector_links"
     )
     classes = connected_components(found.select("first", "towards"), "first", "towards")
     per_vector = (

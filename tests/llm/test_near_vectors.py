@@ -62,5 +62,17 @@ def test_components_and_counts(spark, region):
     assert all(got[o[0]].n_links == 0 and got[o[0]].kept for o in odd)
 
 
+def test_a_dense_group_larger_than_a_block_keeps_all_links(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=64) / 8 + rng.normal(size=(1500, 64)) * 0.033  # one group; about half of its pairs are links
+    df = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(x)], "vec_id long, label int, embedding array<double>")
+    want = all_links(x).sum(axis=1)
+    got = {r.vec_id: r.n_links for r in nv.near_vector_classes(df, region=100).collect()}
+    found = np.array([got[i] for i in range(1500)])
+    assert 0.2 < want.mean() / 1500 < 0.8 and (found <= want).all() and found.sum() >= 0.999 * want.sum()
+    blocks = nv._in_blocks(df.selectExpr("embedding", "vec_id AS first", "'64/1' AS space"), 100, 0.93).groupBy("a", "b").count()
+    assert blocks.agg({"count": "max"}).first()[0] <= 3 * 100
+
+
 def test_no_vectors(spark):
     assert nv.near_vector_classes(spark.createDataFrame([], "vec_id long, label int, embedding array<float>")).count() == 0
