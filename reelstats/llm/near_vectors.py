@@ -101,6 +101,9 @@ def range_search(x: np.ndarray, links: np.ndarray, medoids: np.ndarray, queries:
         if not len(q):  # the beam is exhausted; it widens where half of it is within range
             rows = rows[(now >= least).sum(axis=1) > beam // 2] if beam < len(x) else rows[:0]
             beam *= 2
+            if beam > len(x) // 32:  # comparing with all nodes takes less time and memory than so wide a search
+                seen[rows] = x[queries[rows]] @ x.T
+                break
             continue
         nodes = nodes[q, at]
         done[rows[q], nodes] = True
