@@ -4,11 +4,13 @@ A gear hash rolls over the bytes of a text: each byte shifts the hash and adds a
 random number of its own, so the value depends on the last few bytes alone. A
 chunk ends at a word whose hash is the least among its neighbours. Where a
 passage stands in a text or what precedes it doesn't move the cuts inside it,
-so equal passages have equal chunks, which Spark matches by digest. Cutting at
-least values rather than at a fixed pattern keeps chunks between a few words
-and a dozen or so.
+so equal passages have equal chunks. Cutting at least values rather than at a
+fixed pattern keeps chunks between a few words and a dozen or so.
 
-A document's repeated chunks in a row make a passage. It is cut from all
+Single chunks repeat by chance, the more so the larger the corpus is. What Spark
+matches by digest are therefore windows: chunks in a row that together are long
+enough for a passage. A document that has a window has all its words in that order.
+Overlapping windows from one document make a passage, which is cut from all
 documents but the first that has it.
 """
 
@@ -26,6 +28,7 @@ from pyspark.sql import types as T
 
 from reelstats.llm import tables
 from reelstats.llm.chunks import slices
+from reelstats.llm.near_copies import mixed
 
 NEIGHBOURS = 2
 PASSAGE_WORDS = 50
@@ -76,9 +79,33 @@ def chunk_ends(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return ends[order], owner[order]
 
 
-def content_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks of all texts: ``doc_id``, ``chunk`` (from 0), ``begin`` and ``end`` in characters,
-    ``words_before`` it in the text, its ``words``, and ``digest`` of its text without white space at the end."""
+def windows(begins: np.ndarray, ends: np.ndarray, owner: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last chunk of the shortest runs of chunks with ``least`` words or more.
+
+    ``begins`` and ``ends`` count the words before and up to the end of each chunk, and
+    ``owner`` is its text. Every chunk begins a window and ends one, as far as its text
+    has the words, so the windows inside a longer run cover all of it.
+    """
+    n, each = len(begins), np.arange(len(begins))
+    last = np.searchsorted(ends, begins + least, "left")
+    first = np.searchsorted(begins, ends - least, "right") - 1
+    a, b = np.concatenate([each[last < n], first[first >= 0]]), np.concatenate([last[last < n], each[first >= 0]])
+    pairs = np.unique((a * n + b)[owner[a] == owner[b]])
+    return pairs // max(n, 1), pairs % max(n, 1)
+
+
+def joint_digests(digests: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One digest for each run of chunks, of their ``digests`` in order."""
+    total = np.zeros(len(first), np.uint64)
+    for k in range(int((last - first).max(initial=-1)) + 1):
+        some = np.flatnonzero(first + k <= last)
+        total[some] = mixed(total[some] * np.uint64(0x9E3779B97F4A7C15) + digests[first[some] + k])
+    return total
+
+
+def content_windows(docs: DataFrame, least: int) -> DataFrame:
+    """The windows of ``least`` words in all texts: ``doc_id``, ``chunk`` (the first one's number, from 0), ``begin`` and
+    ``end`` in characters, ``words_before`` it in the text, its ``words``, and ``digest`` of its chunks without white space at their ends."""
     names = ["doc_id", "chunk", "begin", "end", "words_before", "words", "digest"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +123,13 @@ def content_chunks(docs: DataFrame) -> DataFrame:
                 number = np.arange(len(ends)) - np.maximum.accumulate(np.where(first, np.arange(len(ends)), 0))
                 chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 blank = (data == 32) | ((data >= 9) & (data <= 13))
-                words = np.concatenate([[0], np.cumsum(~blank & np.concatenate([[True], blank[:-1]]))])
+                apart = np.concatenate([[True], blank[:-1]])
+                apart[begins[first]] = True
+                words = np.concatenate([[0], np.cumsum(~blank & apart)])
                 digest = np.array([xxhash.xxh3_64_intdigest(raw[a:b].rstrip()) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)], np.uint64)
+                a, b = windows(words[begins], words[ends], owner, least)
+                digest = joint_digests(digest, a, b)
+                begins, ends, owner, number = begins[a], ends[b], owner[a], number[a]
                 base = bounds[owner]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id").take(pa.array(owner)), pa.array(number.astype(np.int32)),
@@ -114,19 +146,26 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
 
     Returns ``doc_id``, ``begin`` and ``end`` (characters from 0), ``words``, and
     the ``first_doc_id`` that has the passage, by least id. The chunks at a
-    passage's edges hold text from around it and don't match, so runs of half of
-    ``passage_words`` are taken, which finds passages of ``passage_words``.
+    passage's edges hold text from around it and don't match, so windows of half of
+    ``passage_words`` are compared, which finds passages of ``passage_words``.
+    Passages of one document don't overlap: where two from different documents
+    do, the second begins where the first ends.
     Rows with one id are one document; rows without an id or text have none.
     """
-    chunks = content_chunks(docs.where("doc_id IS NOT NULL AND text IS NOT NULL"))
-    firsts = chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "chunk")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = chunks.join(firsts, "digest").where(F.struct("doc_id", "chunk") != F.col("first"))
-    row = F.col("chunk") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("chunk"))
-    runs = again.withColumn("run", row).groupBy("doc_id", "run").agg(
+    found = content_windows(docs.where("doc_id IS NOT NULL AND text IS NOT NULL"), passage_words // 2)
+    firsts = found.groupBy("digest").agg(F.min(F.struct("doc_id", "chunk")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = found.join(firsts, "digest").where(F.struct("doc_id", "chunk") != F.col("first")).withColumn("first_doc_id", F.col("first.doc_id"))
+    row = F.col("chunk") - F.dense_rank().over(Window.partitionBy("doc_id", "first_doc_id").orderBy("chunk"))
+    runs = again.withColumn("run", row).groupBy("doc_id", "first_doc_id", "run").agg(
         F.min("begin").alias("begin"), F.max("end").alias("end"),
-        (F.max(F.col("words_before") + F.col("words")) - F.min("words_before")).alias("words"), F.min_by("first.doc_id", "chunk").alias("first_doc_id"),
+        F.min("words_before").alias("words_before"), F.max(F.col("words_before") + F.col("words")).alias("words_up_to"),
+    )
+    before = Window.partitionBy("doc_id").orderBy("begin", "end", "first_doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    apart = runs.select(
+        "doc_id", F.greatest("begin", F.max("end").over(before)).alias("begin"), "end",
+        (F.col("words_up_to") - F.greatest("words_before", F.max("words_up_to").over(before))).alias("words"), "first_doc_id",
     )
-    return runs.where(F.col("words") >= passage_words // 2).select("doc_id", "begin", "end", "words", "first_doc_id")
+    return apart.where("begin < end")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

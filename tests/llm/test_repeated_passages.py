@@ -66,6 +66,16 @@ def test_planted_passages_are_cut_from_all_but_the_first(spark):
     assert cleaned[500].text is None and cleaned[502].text == texts[502]
 
 
+def test_known_phrases_in_a_new_order_are_no_passage(spark):
+    phrases = [prose(9) for _ in range(12)]
+    docs = [(12 * i + j, f"{prose(9)} {a} {b} {prose(9)}") for i, a in enumerate(phrases) for j, b in enumerate(phrases)]
+    docs += [(1000 + k, " ".join(RNG.sample(phrases, 12))) for k in range(5)]
+    docs += [(2000, f"{docs[-1][1]} {prose(40)} {docs[-2][1]}")]
+    found = rp.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(2000, 1003), (2000, 1004)}
+    assert all(r.words >= 90 for r in found)
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert rp.repeated_passages(none).count() == 0
