@@ -83,18 +83,19 @@ class WordIds(ChunkCodes):
 _WORD_IDS: dict[str, WordIds] = {}
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
     """Documents as pieces of at most ``capacity`` tokens.
 
     A document is its text's ids and then ``end_id``; a null text counts as
     empty. Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's
-    ids before the piece), ``length`` and ``ids_crc32`` over the piece's ids as
-    little-endian 32-bit numbers.
+    ids before the piece), ``length``, ``ids_crc32`` over the piece's ids as
+    little-endian 32-bit numbers, and, unless only places are wanted, the ``ids``.
     """
     id_type = docs.schema["doc_id"].dataType
     schema = T.StructType([
         T.StructField("doc_id", id_type), T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
         T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType()),
+        *([T.StructField("ids", T.ArrayType(T.IntegerType()))] if with_ids else []),
     ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity
         for batch in batches:
             for rows in slices(batch, "text"):
                 ids, at = words.encode(pc.fill_null(rows.column("text"), ""))
-                owner, piece, start, length, crc = [], [], [], [], []
+                owner, piece, start, length, crc, parts = [], [], [], [], [], []
                 for k in range(rows.num_rows):
                     data = ids[at[k]:at[k + 1]].tobytes() + last
                     for n, begin in enumerate(range(0, len(data), 4 * capacity)):
@@ -114,9 +115,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity
                         start.append(begin // 4)
                         length.append(len(part) // 4)
                         crc.append(zlib.crc32(part))
+                        if with_ids:
+                            parts.append(part)
+                own_ids = [pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4"))
+                )] if with_ids else []
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(piece, pa.int32()),
-                    pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
+                    pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64()), *own_ids,
                 ], names=schema.names)
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
@@ -217,15 +223,17 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece of each document goes in sequences of ``capacity`` tokens.
+def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
+    """The pieces of all documents, and where each goes in sequences of ``capacity`` tokens.
 
+    A sequence is the ``ids`` of its pieces in the order of their ``offset``.
     Only documents longer than a sequence are cut. See `token_pieces` and
     `pack_pieces` for the columns; other columns of ``docs`` are left out.
     """
-    pieces = tables.written(token_pieces(docs, tokenizer_file or tokenizer_path(), capacity=capacity), "token_pieces")
+    pieces = tables.written(token_pieces(docs, tokenizer_file or tokenizer_path(), capacity=capacity, with_ids=with_ids), "token_pieces")
     return pack_pieces(pieces, capacity)
 
 
 def pack_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pack_documents(tables.documents(spark, base_dir))
+    """Places and checksums of the pieces, without their ids."""
+    return pack_documents(tables.documents(spark, base_dir), with_ids=False)

@@ -50,5 +50,5 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Where the pieces of every document go in the training sequences."""
+    """The token ids of every document in pieces, and where these go in the training sequences."""
     return pack_documents(docs)

@@ -97,5 +97,20 @@ def test_documents_are_packed_whole_and_without_gaps(spark, vocabulary):
     assert len(filled) == len(one_by_one(sizes, 64))
 
 
+def test_sequences_can_be_built_from_the_result(spark, vocabulary):
+    from tokenizers import Tokenizer
+
+    texts = {i: " ".join(["red", "Green.", "bluish"][k % 3] for k in range(i, 2 * i)) for i in range(1, 90)}
+    sequences, where = {}, {}
+    for r in packing.pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), vocabulary, capacity=64).collect():
+        sequences.setdefault(r.sequence_id, {})[r.offset] = r.ids
+        where.setdefault(r.doc_id, {})[r.piece] = r.sequence_id, r.offset, r.length
+    whole = {k: [i for _, ids in sorted(parts.items()) for i in ids] for k, parts in sequences.items()}
+    model = Tokenizer.from_file(vocabulary)
+    for doc_id, text in texts.items():
+        got = [i for _, (k, offset, n) in sorted(where[doc_id].items()) for i in whole[k][offset:offset + n]]
+        assert got == [*model.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_no_documents(spark, vocabulary):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0
