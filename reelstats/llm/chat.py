@@ -4,9 +4,10 @@ A dialogue of several people gives one example for each of them: that speaker's
 turns become the assistant's, which the model learns, and all others speak as
 users under their names. Spark column expressions do all of the work.
 
-Long dialogues are cut into sections of a fixed number of turns, each an
-example of its own, so no dialogue has to fit into one task. A section has an
-example for everyone who speaks in it; others would have nothing to learn there.
+An example holds the whole dialogue, so that every reply is learned with all that
+was said before it. For models with a short context, dialogues can be cut into
+sections, each an example of its own. A section has an example for everyone who
+speaks in it; others would have nothing to learn there.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from reelstats.llm import tables
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 NARRATORS = ("system",)
-SECTION = 64
 
 
 def _plain(text: Column) -> Column:
@@ -26,14 +26,15 @@ def _plain(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
-def rotate_perspectives(turns: DataFrame, narrators: tuple = NARRATORS, section: int = SECTION) -> DataFrame:
-    """One training example for each dialogue section and speaker in it.
+def rotate_perspectives(turns: DataFrame, narrators: tuple = NARRATORS, section: int | None = None) -> DataFrame:
+    """One training example for each dialogue and speaker in it.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` (who speaks) and ``text``.
     Returns ``conv_id``, ``section``, ``speaker``, ``text`` (the rendered
     dialogue), ``messages`` (role, name, content, train) and ``train_spans``:
     where in ``text``, in characters, what the model learns begins and ends - the
-    speaker's words with the mark that closes the turn.
+    speaker's words with the mark that closes the turn. ``section`` is 0 for all,
+    unless dialogues are to be cut at every so many turn numbers.
 
     ``narrators`` set the scene: they stay as they are and get no example. A
     turn without a role is an unnamed user's. Null texts are empty turns. Turns
@@ -41,8 +42,9 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple = NARRATORS, section:
     role and text; turns without a number come first. A dialogue in which only
     narrators or unnamed people speak gives no example.
     """
+    number = F.coalesce(F.floor(F.col("turn") / section), F.lit(0)) if section else F.lit(0)
     said = turns.select(
-        "conv_id", F.coalesce(F.floor(F.col("turn") / section), F.lit(0)).cast("long").alias("section"),
+        "conv_id", number.cast("long").alias("section"),
         F.struct("turn", F.col("role").alias("who"), F.col("text").alias("said")).alias("t"),
     )
     sections = said.groupBy("conv_id", "section").agg(F.sort_array(F.collect_list("t")).alias("t"))

@@ -41,3 +41,11 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     assert len(got) == len(rows) and got == plainly(turns, 8)
     assert all(m.train == (m.role == "assistant") for r in rows for m in r.messages)
     assert chat.rotate_perspectives(df.limit(0)).count() == 0
+
+
+def test_long_dialogues_stay_whole(spark):
+    # A dialogue made up for the test.
+    turns = [(1, t, "system" if t == 0 else ["ann", "bob"][t % 2], f"line {t}") for t in range(400)]
+    rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.speaker: [m.content for m in r.messages] for r in rows} == {who: [t[3] for t in turns] for who in ("ann", "bob")}
+    assert len(rows) == 2 and sum(len(r.train_spans) for r in rows) == 399
