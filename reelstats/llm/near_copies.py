@@ -1,11 +1,11 @@
-"""Near-copy classes of documents by weighted MinHash with hashed darts.
+"""Near-copy classes of documents by MinHash with hashed darts.
 
 DartMinHash (Christiani, "DartMinHash: Fast Sketching for Weighted Sets"): a
-document is a region with an area for every five-word shingle, as large as the
-shingle's weight. The same random darts fly at all documents. Each dart has a
+document is a region with an area for every five-word shingle, of one size however
+often the text repeats it. The same random darts fly at all documents. Each dart has a
 time and one of the signature's coordinates, and the earliest dart to hit the
 region at a coordinate is its value there. Two documents agree at a coordinate
-as often as their weighted sets are similar, and only about k log k darts are
+as often as their sets of shingles are similar, and only about k log k darts are
 thrown however large the document is.
 
 Signatures are cut into bands. Documents that share a band are candidates, and
@@ -116,9 +116,9 @@ def band_keys(signature: np.ndarray, rows: int = ROWS) -> np.ndarray:
 
 
 def weighted_shingles(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles; one that repeats weighs a little more, not many times as much."""
-    items, counts = np.unique(shingles(codes), return_counts=True)
-    return items, 1 + np.log2(counts) / 4
+    """Distinct shingles, all of weight one: links compare plain sets, so repeats must not part two signatures."""
+    items = np.unique(shingles(codes))
+    return items, np.ones(len(items))
 
 
 def _signed(docs: DataFrame) -> DataFrame:

@@ -58,6 +58,14 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, small_band):
     assert all(r.kept == (r.doc_id == r.class_id) for r in rows)
 
 
+def test_a_text_and_its_body_many_times_over_are_linked(spark):
+    rng = random.Random(8)
+    bodies = [" ".join(f"w{rng.randrange(5000)}" for _ in range(60)) + " " for _ in range(12)]
+    docs = [(2 * i + k, body * times) for i, body in enumerate(bodies) for k, times in enumerate((1, 1000))]
+    rows = nc.near_copy_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i, _ in docs}
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "x")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.class_id or 0, r.kept) for r in nc.near_copy_classes(df).collect()) == [
