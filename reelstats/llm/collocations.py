@@ -65,7 +65,7 @@ def count_phrases(docs: DataFrame, length: int, known: np.ndarray | None, least:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, most=4 << 20):
                 langs = rows.column("lang").dictionary_encode()
                 words = Words(rows.column("text"), KINDS, lower=True)
                 lang, n_langs = langs.indices.to_numpy().astype(np.int64), len(langs.dictionary)

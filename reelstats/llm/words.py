@@ -57,7 +57,7 @@ class Words:
         self.codes = strings.indices.to_numpy().astype(np.int64)
         self.first = np.searchsorted(self.begins, self.bounds)  # of each text, and the end
         self.row = np.repeat(np.arange(len(texts)), np.diff(self.first))
-        self.section = np.cumsum(kind == BREAK, dtype=np.int64)[self.begins] + self.row
+        self.section = np.cumsum(kind == BREAK, dtype=np.int32)[self.begins] + self.row
 
     def __len__(self) -> int:
         return len(self.codes)
@@ -72,8 +72,8 @@ def hashes(strings: pa.Array) -> np.ndarray:
     """64-bit hashes of strings, the same in every process: polynomials over random values of their bytes."""
     data, bounds = text_bytes(strings)
     powers = np.cumprod(np.full(len(data), FACTOR, np.uint64))
-    sums = np.concatenate([[0], np.cumsum(BYTE_VALUES[data] * powers)]).astype(np.uint64)
-    shifts = np.concatenate([[1], np.cumprod(np.full(len(data), INVERSE, np.uint64))]).astype(np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers))
+    shifts = np.append(np.uint64(1), np.cumprod(np.full(len(data), INVERSE, np.uint64)))
     return mixed((sums[bounds[1:]] - sums[bounds[:-1]]) * shifts[bounds[:-1]])
 
 
