@@ -56,7 +56,7 @@ def numbered(high: np.ndarray, low: np.ndarray, n_low: int) -> np.ndarray:
 
 
 def count_phrases(docs: DataFrame, length: int, known: np.ndarray | None, least: int) -> DataFrame:
-    """``lang``, ``phrase``, ``hash`` and ``f`` of the phrases of ``length`` words found at least ``least`` times.
+    """``lang``, ``phrase`` and ``f`` of the phrases of ``length`` words found at least ``least`` times.
 
     ``known`` is a bit map that holds at least the frequent phrases one word
     shorter. With single words comes the empty phrase, whatever its count.
@@ -84,26 +84,30 @@ def count_phrases(docs: DataFrame, length: int, known: np.ndarray | None, least:
                 one = at[one]
                 parts = [words.distinct.take(pa.array(words.codes[one + k])) for k in range(length)]
                 phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
-                found, own = lang[words.row[one]], phrase_hashes(words, lang_hashes, length)[one].view(np.int64)
+                found = lang[words.row[one]]
                 if length == 1:
                     totals = np.bincount(lang[words.row], minlength=n_langs)
                     phrases = pa.concat_arrays([phrases, pa.array([""] * n_langs, pa.large_string())])
-                    found, own = np.concatenate([found, np.arange(n_langs)]), np.concatenate([own, np.zeros(n_langs, np.int64)])
-                    n = np.concatenate([n, totals])
+                    found, n = np.concatenate([found, np.arange(n_langs)]), np.concatenate([n, totals])
                 yield pa.RecordBatch.from_arrays(
-                    [langs.dictionary.take(pa.array(found)), phrases.cast(pa.string()), pa.array(own), pa.array(n)],
-                    names=["lang", "phrase", "hash", "f"],
+                    [langs.dictionary.take(pa.array(found)), phrases.cast(pa.string()), pa.array(n)], names=["lang", "phrase", "f"]
                 )
 
-    counts = docs.mapInArrow(count, "lang string, phrase string, hash long, f long")
-    return counts.groupBy("lang", "phrase", "hash").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("phrase") == ""))
+    return docs.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("phrase") == ""))
 
 
-def bit_map(phrases: DataFrame, most_bits: int = MOST_BITS) -> np.ndarray:
-    """The hashes of ``phrases`` as set bits, about 16 bits for each phrase."""
+def bit_map(phrases: DataFrame, length: int, most_bits: int = MOST_BITS) -> np.ndarray:
+    """The hashes of ``phrases`` of ``length`` words as set bits, about 16 bits for each phrase."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            words = Words(rows.column("phrase"), KINDS)
+            own = phrase_hashes(words, hashes(rows.column("lang")), length)[words.first[:-1]]
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64))], names=["hash"])
+
     size = min(most_bits, 1 << max(16, (16 * phrases.count()).bit_length()))
     bit = F.col("hash").bitwiseAND(F.lit(size - 1))
-    filled = phrases.groupBy(F.shiftright(bit, 5).alias("word")).agg(
+    filled = phrases.select("lang", "phrase").mapInArrow(hashed, "hash long").groupBy(F.shiftright(bit, 5).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(hash & 31 AS int))")).alias("bits")
     ).toPandas()  # bounded by most_bits / 32 rows
     words = np.zeros(size // 32, "<u4")
@@ -117,7 +121,7 @@ def frequent_phrases(docs: DataFrame, most_words: int = 5, least: int = 100) ->
     for length in range(1, most_words + 1):
         counts = tables.written(count_phrases(docs, length, known, least), "phrase_counts")
         tables_.append(counts)
-        known = bit_map(counts.where("phrase <> ''"))
+        known = bit_map(counts.where("phrase <> ''"), length)
     every = tables_[0]
     for counts in tables_[1:]:
         every = every.union(counts)
