@@ -8,10 +8,10 @@ so one hot film or user never funnels its raw rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.time import utc_day
+from reelstats.functions.time import utc_day, utc_month
 from reelstats.plans.common import film_titles
 from reelstats.sources import warehouse as wh
 
@@ -103,9 +103,29 @@ def monthly_rating_trend(ratings: DataFrame) -> DataFrame:
     )
 
 
+def monthly_rater_retention(ratings: DataFrame) -> DataFrame:
+    """Per month of first rating and later month: how many of the month's new raters rated again.
+
+    Rows without a timestamp are left out. Each user is first reduced to the
+    months they rated in, so repeated rows and very active users cost little.
+    """
+    active = ratings.where("ts IS NOT NULL").select("user_id", utc_month(F.col("ts")).alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    since = active.withColumn("cohort", first).select(
+        "cohort", (12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")).cast("int").alias("month_no")
+    )
+    counts = since.groupBy("cohort", "month_no").agg(F.count(F.lit(1)).alias("n_users"))
+    size = F.max(F.when(F.col("month_no") == 0, F.col("n_users"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("n_users") / F.col("cohort_size"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def monthly_rater_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_rater_retention(wh.ratings(spark, base_dir))
+
+
 def latest_rating_per_viewer_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_rating_per_viewer(wh.ratings(spark, base_dir))
 
@@ -128,6 +148,16 @@ def monthly_rating_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------ check SQL (DuckDB)
 
+MONTHLY_RATER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month
+           FROM movie_ratings WHERE ts IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY user_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS month_no, count(*) AS n_users, cohort_size,
+       n_users / cohort_size AS retention
+FROM m JOIN c USING (user_id) JOIN s USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
 LATEST_RATING_PER_VIEWER_SQL = """
 SELECT user_id, movie_id, rating, ts, n_rows FROM (
   SELECT *, count(*) OVER (PARTITION BY user_id) AS n_rows,

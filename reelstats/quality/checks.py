@@ -15,21 +15,31 @@ Metric definitions (a NULL metric, e.g. on an empty table, fails):
 * containment: rows that are NULL or in the allowed set / rows.
 * non_negative: rows that are NULL or >= 0 / rows.
 * url_share: rows holding an http, https or ftp URL / rows (NULL is no match).
-* approx_median: approximate median of the non-NULL values.
+* approx_median, approx_quantile: approximate quantile of the non-NULL values.
+* quantile: the least value that at least the share q of the non-NULL values
+  doesn't exceed, exactly. A task holds one count per distinct value, so this
+  suits codes, scores and counts; use approx_quantile for other columns.
+* references: rows whose value occurs in another table / rows.
+
+Constraints can be grouped into named checks of a level. ``verify`` runs such
+checks over several tables and says for every constraint, every check and the
+whole run how it went.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 Assertion = Callable[[Column], Column]
 
 URL_PATTERN = r"(https?|ftp)://\S"
 MEDIAN_ACCURACY = 10_000
+#: What the failure of a named check can mean, the worst first.
+LEVELS = ("Error", "Warning")
 
 
 @dataclass(frozen=True)
@@ -40,6 +50,7 @@ class Constraint:
     assertion: Assertion
     requirement: str
     unique_column: str | None = None
+    targets: tuple[DataFrame, ...] = ()
 
 
 def _n() -> Column:
@@ -83,6 +94,43 @@ def approx_median(col: str, assertion: Assertion, requirement: str) -> Constrain
     return Constraint("approx_median", col, med, assertion, requirement)
 
 
+def _q(q: float) -> float:
+    if not 0 <= q <= 1:
+        raise ValueError(f"a quantile lies between 0 and 1, not at {q}")
+    return float(q)
+
+
+def approx_quantile(col: str, q: float, assertion: Assertion, requirement: str) -> Constraint:
+    value = F.percentile_approx(col, _q(q), MEDIAN_ACCURACY).cast("double")
+    return Constraint("approx_quantile", col, value, assertion, requirement)
+
+
+def quantile(col: str, q: float, assertion: Assertion, requirement: str) -> Constraint:
+    value = F.expr(f"percentile_disc({_q(q)!r}) WITHIN GROUP (ORDER BY `{col}`)").cast("double")
+    return Constraint("quantile", col, value, assertion, requirement)
+
+
+def share_present(col: str, least: float) -> Constraint:
+    """Completeness of at least ``least`` instead of all rows."""
+    share = F.try_divide(F.count(col).cast("double"), _n())
+    return Constraint("completeness", col, share, lambda m: m >= least, f">= {least}")
+
+
+def references(col: str, targets: Sequence[DataFrame], assertion: Assertion, requirement: str) -> Constraint:
+    """The share of rows whose ``col`` occurs in the column of the same name of ``targets``."""
+    return Constraint("references", col, None, assertion, requirement, targets=tuple(targets))
+
+
+def _references_metric(df: DataFrame, c: Constraint) -> DataFrame:
+    """Rows are counted per value before the join, so a very frequent value is one row."""
+    known = c.targets[0].select(c.column)
+    for other in c.targets[1:]:
+        known = known.union(other.select(c.column))
+    counts = df.groupBy(c.column).agg(_n().alias("_c"))
+    found = counts.join(known.distinct().withColumn("_known", F.lit(True)), c.column, "left")
+    return found.agg(F.try_divide(F.coalesce(F.sum(F.when(F.col("_known"), F.col("_c"))), F.lit(0)).cast("double"), F.sum("_c")).alias("metric"))
+
+
 def _uniqueness_metric(df: DataFrame, col: str) -> DataFrame:
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
     return counts.agg(
@@ -102,8 +150,8 @@ def _row(c: Constraint, metric: Column) -> Column:
     )
 
 
-def run_checks(df: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
-    """Evaluate a suite: one row per constraint plus the overall suite status."""
+def measure(df: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
+    """One row per constraint: its name, column, metric, requirement and whether it holds."""
     scan = [c for c in constraints if c.metric is not None]
     parts: list[DataFrame] = []
     if scan:
@@ -112,13 +160,18 @@ def run_checks(df: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
             metrics.select(F.inline(F.array(*[_row(c, F.col(f"_m{i}")) for i, c in enumerate(scan)])))
         )
     for c in constraints:
-        if c.unique_column is not None:
-            parts.append(_uniqueness_metric(df, c.unique_column).select(
-                F.inline(F.array(_row(c, F.col("metric"))))
-            ))
+        if c.metric is None:
+            own = _references_metric(df, c) if c.targets else _uniqueness_metric(df, c.unique_column)
+            parts.append(own.select(F.inline(F.array(_row(c, F.col("metric"))))))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
+    return rows
+
+
+def run_checks(df: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
+    """Evaluate a suite: one row per constraint plus the overall suite status."""
+    rows = measure(df, constraints)
     status = F.when(F.col("ok"), F.lit("Success")).otherwise(F.lit("Failure"))
     # The result has one row per constraint; a window over it is tiny.
     any_failed = F.max(F.when(F.col("ok"), 0).otherwise(1)).over(Window.partitionBy(F.lit(1)))
@@ -141,6 +194,54 @@ def failed_constraints(results: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Check:
+    """Constraints per table under one name; ``level`` says what a failure means: Error or Warning."""
+
+    name: str
+    level: str
+    constraints: Mapping[str, Sequence[Constraint]]
+
+    def __post_init__(self) -> None:
+        if self.level not in LEVELS:
+            raise ValueError(f"the level of a check is one of {', '.join(LEVELS)}, not {self.level}")
+
+
+def verify(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Runs named checks over several tables; one row per constraint.
+
+    ``status`` is Success or Failure. ``check_status`` is Success, or the
+    check's level if any of its constraints fails; ``gate_status`` is the worst
+    of these. A table is scanned once for all checks that only aggregate it.
+    """
+    rows = None
+    for name, df in tables.items():
+        wanted = [(check, c) for check in checks for c in check.constraints.get(name, ())]
+        if not wanted:
+            continue
+        # The place in the list tells equal constraints of different checks apart.
+        marked = [replace(c, requirement=f"{k} {c.requirement}") for k, (_, c) in enumerate(wanted)]
+        place = F.substring_index("requirement", " ", 1).cast("int")
+        of_check = F.array(*(F.struct(F.lit(check.name).alias("name"), F.lit(check.level).alias("level")) for check, _ in wanted))
+        part = measure(df, marked).withColumn("_check", F.get(of_check, place)).select(
+            F.col("_check.name").alias("check_name"), F.col("_check.level").alias("level"), "constraint",
+            F.lit(name).alias("table_name"), "column_name", "metric", "ok", F.expr("substr(requirement, locate(' ', requirement) + 1)").alias("requirement"),
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    if rows is None:
+        raise ValueError("no check has a constraint on the given tables")
+
+    def worst(window: WindowSpec) -> Column:
+        failed = [F.max(F.when(~F.col("ok") & (F.col("level") == level), True)).over(window) for level in LEVELS]
+        return F.when(failed[0], LEVELS[0]).when(failed[1], LEVELS[1]).otherwise("Success")
+
+    return rows.select(  # windows over one row per constraint
+        "check_name", "level", "constraint", "table_name", "column_name", "metric",
+        F.when(F.col("ok"), "Success").otherwise("Failure").alias("status"),
+        worst(Window.partitionBy("check_name")).alias("check_status"), worst(Window.partitionBy(F.lit(1))).alias("gate_status"), "requirement",
+    )
+
+
 def check_size(df: DataFrame, assertion: Assertion, requirement: str = "custom") -> DataFrame:
     """One-constraint suite: the row count meets ``assertion``."""
     return run_checks(df, [size(assertion, requirement)])
@@ -166,5 +267,9 @@ def check_contains_url(df: DataFrame, col: str, assertion: Assertion, requiremen
     return run_checks(df, [url_share(col, assertion, requirement)])
 
 
+def check_approx_quantile(df: DataFrame, col: str, q: float, assertion: Assertion, requirement: str = "custom") -> DataFrame:
+    return run_checks(df, [approx_quantile(col, q, assertion, requirement)])
+
+
 def check_approx_median(df: DataFrame, col: str, assertion: Assertion, requirement: str = "custom") -> DataFrame:
     return run_checks(df, [approx_median(col, assertion, requirement)])
