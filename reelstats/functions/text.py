@@ -93,16 +93,17 @@ def trim_fields(df, cols: list[str]):
 
 
 def cast_fields(df, types: dict[str, str], on_error: str = "fail"):
-    """Text columns to numbers; ``on_error="fail"`` fails the job, ``"null"`` gives NULL."""
+    """Text columns to numbers.
+
+    ``on_error="null"`` gives NULL for a missing or unparsable field. With
+    ``"fail"`` such a row fails the job, whichever columns are read later.
+    """
+    if on_error not in ("fail", "null"):
+        raise ValueError("on_error must be 'fail' or 'null'")
     parsers = {"long": parse_long, "bigint": parse_long, "int": parse_int, "double": parse_decimal}
-    out = {}
-    for c, t in types.items():
-        value = parsers[t](F.col(c))
-        if on_error == "fail":
-            bad = F.col(c).isNotNull() & value.isNull()
-            value = F.when(bad, F.raise_error(F.concat(F.lit(f"cannot cast {c}: "), F.col(c))).cast(t)) \
-                .otherwise(value)
-        elif on_error != "null":
-            raise ValueError("on_error must be 'fail' or 'null'")
-        out[c] = value
-    return df.withColumns(out)
+    values = {c: parsers[t](F.col(c)) for c, t in types.items()}
+    if on_error == "fail":
+        for c, value in values.items():
+            message = F.concat(F.lit(f"cannot cast {c}: "), F.coalesce(F.col(c), F.lit("no value")))
+            df = df.where(F.when(value.isNull(), F.raise_error(message).cast("boolean")).otherwise(True))
+    return df.withColumns(values)

@@ -265,3 +265,16 @@ def test_single_constraint_checks(spark):
     assert C.check_unique(df, "id").first().metric == pytest.approx(1 / 3)
     assert C.check_contained_in(df, "p", ["high"]).first().metric == pytest.approx(2 / 3)
     assert C.check_complete(df, "p").first().status == "Failure"
+
+
+@pytest.mark.parametrize("line", ["1::2::x::3", "1::2"])
+def test_strict_casts_fail_whatever_is_read(spark, line):
+    from reelstats.functions.text import cast_fields, split_fields
+
+    df = spark.createDataFrame([("1::2::4::3",), (line,)], "line string")
+    strict = cast_fields(split_fields(df, "line", ["u", "m", "r", "t"], "::"), {"r": "double", "t": "long"})
+    for read in (strict, strict.select("u"), strict.groupBy().count()):
+        with pytest.raises(Exception, match="cannot cast"):
+            read.collect()
+    with pytest.raises(Exception, match="cannot cast"):
+        strict.count()

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from reelstats.plans import ingest, merge
@@ -146,3 +148,18 @@ def test_sorted_lines_are_written_in_order(spark, small_dir, tmp_path):
     parts = sorted(path.glob("part-*"))
     written = [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
     assert len(parts) > 1 and written == [r.line for r in found.orderBy("pos").collect()]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_changes_after_a_mark_in_any_time_zone(spark, zone):
+    url = f"jdbc:derby:memory:z{uuid.uuid4().hex};create=true"
+    rows = [(1, dt.datetime(2002, 12, 31, 20)), (2, dt.datetime(2003, 1, 1)), (3, dt.datetime(2003, 1, 1, 0, 0, 1)), (4, dt.datetime(2003, 1, 1, 8))]
+    stock = spark.createDataFrame(rows, "id long, updated_at timestamp_ntz")
+    stock.write.format("jdbc").option("url", url).option("dbtable", "stock").options(**DERBY).save()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        changed = jdbc.changed_rows(spark, url, "stock", dt.datetime(2003, 1, 1), options=DERBY)
+        assert sorted(r.id for r in changed.collect()) == [3, 4]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
