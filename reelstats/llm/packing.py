@@ -14,6 +14,7 @@ parts of it apart.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -56,7 +57,8 @@ class WordIds(ChunkCodes):
         self.ends_word[ends] = True
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk[-1:] in (",", ".") and chunk[-2:-1].isalpha():
+        # A few letters end in an accent once they are normalized, which joins the mark.
+        if chunk[-1:] in (",", ".") and unicodedata.normalize("NFC", chunk[-2:-1]).lower()[-1:].isalpha():
             return self[chunk[:-1]] + self[chunk[-1]]
         if chunk.isalpha() and lowered(chunk) != chunk:
             return self[lowered(chunk)]

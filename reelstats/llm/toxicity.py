@@ -3,8 +3,9 @@
 A lexicon turns the words of a clause into symbols: insult, threat, target,
 negation, reporting verb, other. Small transducers rewrite and weigh the
 symbols one after the other - a negated insult counts little, a reported one
-half, one aimed at a target more - and are composed into a single machine, so
-that a clause is read once. Only clauses with an insult or a threat are read;
+half, one aimed at a target more - and are composed into a single machine. A
+threat keeps what was said before it until its target follows. Since "you idiot,
+he said" reports as well, a second machine reads the clause from its end. Only clauses with an insult or a threat are read;
 an Aho-Corasick automaton finds them. A document's score is the sum over its
 matched clauses, turned into a probability.
 
@@ -41,7 +42,6 @@ WORDS = {
 }
 CLAUSE_END = re.compile(r"[.!?;\n]")
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-REACH = 400
 PREFIXES = range(4, 13)
 
 
@@ -98,13 +98,18 @@ def grammar() -> Transducer:
     )
 
 
+def reported_after() -> Transducer:
+    """Reads a clause from its end: weighs insults and threats by a reporting verb that follows."""
+    return within(REPORT, 4, 0.5)
+
+
 class ClauseScorer:
     """Scores texts by the clauses that the grammar matches. ``weights``: word beginning to (symbol, weight)."""
 
     def __init__(self, weights: dict[str, tuple[str, float]]):
         import ahocorasick
 
-        self.weights, self.machine, self.finder = weights, grammar(), ahocorasick.Automaton()
+        self.weights, self.machine, self.backwards, self.finder = weights, grammar(), reported_after(), ahocorasick.Automaton()
         self.symbols = {w: s for s, words in WORDS.items() for w in words}
         self.lengths = sorted({len(w) for w in weights}, reverse=True)
         for w in weights:
@@ -112,28 +117,40 @@ class ClauseScorer:
         self.finder.make_automaton()
 
     def clause(self, text: str) -> float:
-        total, state = 0.0, self.machine.start
+        read = []
         for word in TOKEN.findall(text):
-            symbol, weight = next((self.weights[word[:n]] for n in self.lengths if word[:n] in self.weights), (self.symbols.get(word, OTHER), 0.0))
+            found = next((self.weights[word[:n]] for n in self.lengths if word[:n] in self.weights), None)
+            read.append(found or (self.symbols.get(word, OTHER), 0.0))
+        after, state = [], self.backwards.start
+        for symbol, _ in reversed(read):
+            state, _, factor = self.backwards(state, symbol)
+            after.append(factor)
+        total, state, threat = 0.0, self.machine.start, 0.0
+        for (symbol, weight), later in zip(read, reversed(after), strict=True):
             state, out, factor = self.machine(state, symbol)
-            if out in (INSULT, THREAT):
-                total += (weight or 3.0) * factor  # a threat is weighed at its target, which has no weight
+            if symbol == THREAT:
+                threat = weight * factor * later
+            if out == INSULT:
+                total += weight * factor * later
+            elif out == THREAT:  # its target is reached
+                total += threat
         return total
 
     def __call__(self, text: str | None) -> float:
-        text, total, done = (text or "").lower(), 0.0, -1
+        text, total, done = (text or "").lower(), 0.0, 0
         if not self.weights:
             return total
         for end, length in self.finder.iter(text):
             begin = end - length + 1
-            if begin <= done or begin and text[begin - 1].isalpha():
+            if begin < done or begin and text[begin - 1].isalpha():
                 continue
-            # A clause without punctuation is read up to REACH characters around the word.
-            low, high = max(done + 1, begin - REACH), min(len(text), end + REACH)
-            ends = [m.end() for m in CLAUSE_END.finditer(text, low, begin)]
-            stop = CLAUSE_END.search(text, end, high)
-            done = (stop.start() if stop else high) - 1
-            total += self.clause(text[ends[-1] if ends else low:done + 1])
+            # From the last clause end before the word to the first after it.
+            for found in CLAUSE_END.finditer(text, done, begin):
+                done = found.end()
+            stop = CLAUSE_END.search(text, end)
+            clause = text[done:stop.start() if stop else len(text)]
+            done += len(clause)
+            total += self.clause(clause)
         return total
 
 
@@ -142,12 +159,13 @@ def _beginnings(text: str | None) -> set[str]:
     return {w[:n] for w in words for n in PREFIXES if n <= len(w)}
 
 
-def learn_lexicon(train: DataFrame, most: int = 50_000) -> dict[str, tuple[str, float]]:
+def learn_lexicon(train: DataFrame) -> dict[str, tuple[str, float]]:
     """Weights of the listed insults and of word beginnings that mark toxic rows of ``train`` (text, toxic).
 
     A beginning is kept if chance hardly explains how often it meets toxic
     rather than clean documents. Near copies count once: a document's family is
-    the least hash of its words. Only the ``most`` frequent beginnings are weighed.
+    the least hash of its words. Beginnings too rare to be kept even if no clean
+    document had them stay out of the driver.
     """
 
     def in_toxic(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,11 +179,16 @@ def learn_lexicon(train: DataFrame, most: int = 50_000) -> dict[str, tuple[str,
         if seen:
             yield pd.DataFrame({"b": list(seen), "families": [list(v) for v in seen.values()]})
 
-    toxic = {
-        r["b"]: r["n"] for r in train.where("toxic = 1").select("text").mapInPandas(in_toxic, "b string, families array<long>")
-        .groupBy("b").agg(F.size(F.array_distinct(F.flatten(F.collect_list("families")))).alias("n"))
-        .where("n >= 4").orderBy(F.desc("n"), "b").limit(most).collect()
-    }
+    sizes = {r["toxic"]: r["count"] for r in train.groupBy("toxic").count().collect()}
+    p, n = sizes.get(1, 0), sizes.get(0, 0)
+    found = tables.written(
+        train.where("toxic = 1").select("text").mapInPandas(in_toxic, "b string, families array<long>")
+        .groupBy("b").agg(F.size(F.array_distinct(F.flatten(F.collect_list("families")))).alias("n")).where("n >= 4"),
+        "toxic_beginnings",
+    )
+    rate, bar = (p + 1) / (p + n + 2), math.log(found.count() + 1) + 5
+    telling = found.where((F.col("n") * -math.log(rate) > bar) | F.col("b").isin(INSULTS + THREATS))
+    toxic = {r["b"]: r["n"] for r in telling.collect()}
     wanted = set(toxic) | set(INSULTS) | set(THREATS)
 
     def in_clean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,9 +203,6 @@ def learn_lexicon(train: DataFrame, most: int = 50_000) -> dict[str, tuple[str,
         r["b"]: r["n"] for r in train.where("toxic = 0").select("text").mapInPandas(in_clean, "b string, n long")
         .groupBy("b").agg(F.sum("n").alias("n")).collect()
     }
-    sizes = {r["toxic"]: r["count"] for r in train.groupBy("toxic").count().collect()}
-    p, n = sizes.get(1, 0), sizes.get(0, 0)
-    rate, bar = (p + 1) / (p + n + 2), math.log(len(toxic) + 1) + 5
 
     def surprise(b: str) -> float:
         k, m = toxic[b], toxic[b] + clean.get(b, 0)

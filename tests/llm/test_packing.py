@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -114,3 +115,14 @@ def test_sequences_can_be_built_from_the_result(spark, vocabulary):
 
 def test_no_documents(spark, vocabulary):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0
+
+
+def test_ids_are_those_of_the_tokenizer():
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    words, rng = packing.WordIds(packing.tokenizer_path()), random.Random(5)
+    parts = ["İ.", "İ,", "ཛྷ.", "the", ".", ",", " ", "Σ", "\n", "A,"]
+    texts = ["".join(rng.choice(parts) if rng.random() < 0.6 else chr(rng.randrange(0x2000)) for _ in range(8)) for _ in range(20_000)]
+    ids, at = words.encode(pa.array(texts))
+    for k, text in enumerate(texts):
+        assert ids[at[k]:at[k + 1]].tolist() == words.model.encode(text, add_special_tokens=False).ids, text

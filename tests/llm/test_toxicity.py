@@ -22,6 +22,25 @@ def test_clauses_are_weighed_by_what_stands_around_the_word():
     assert SCORER("x" * 3000 + " idiot " + "y " * 3000) == plain
 
 
+def test_threats_are_weakened_like_insults():
+    # Made-up sentences.
+    plain, negated, reported, later = map(SCORER, [
+        "I will kill you.", "I will not kill you.", "Bob said I will kill you.", "I will kill you, he said.",
+    ])
+    assert 0 < negated < reported == later < plain
+    assert 0 < SCORER("You idiot, he said.") < SCORER("You idiot, he sang.")
+
+
+def test_clauses_are_read_whole():
+    rng = random.Random(9)
+    words = ["idiot", "kill", "you", "not", "said", "idiots", "the", "x", "videot", "l'idiot"]
+    for k in range(400):
+        marks = [" "] * 40 + list(".!?;\n,3") if k % 3 else [" "]
+        text = "".join(rng.choice(words) + rng.choice(marks) for _ in range(rng.randrange(600)))
+        want = sum(map(SCORER.clause, toxicity.CLAUSE_END.split(text)))
+        assert abs(SCORER(text) - want) < 1e-6
+
+
 def test_composition_reads_like_one_after_the_other():
     a, b = toxicity.within("not", 2, 0.5, ("x",)), toxicity.within("y", 3, 3.0, ("x",))
     both, rng = a.then(b), random.Random(0)
