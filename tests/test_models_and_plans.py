@@ -76,9 +76,8 @@ def test_similarity_matches_brute_force(spark):
             want.setdefault(a, []).append((-dot / (na * nb), b, len(common)))
     expect = {(a, i + 1, b, round(-s, 9), n) for a, lst in want.items()
               for i, (s, b, n) in enumerate(sorted(lst)[:10])}
-    # Small groups force heavy users to be split into chunks of films.
-    for per_group in (4000, 3):
-        got = similarity.similar_films(df, ratings_per_block=40, max_films_per_group=per_group).collect()
+    for per_block in (2000, 3):
+        got = similarity.similar_films(df, films_per_block=per_block).collect()
         assert {(r.movie_id, r.rank, r.other_movie_id, round(r.similarity, 9), r.n_common)
                 for r in got} == expect
 
