@@ -119,9 +119,37 @@ def monthly_rater_retention(ratings: DataFrame) -> DataFrame:
     return counts.withColumn("cohort_size", size).withColumn("retention", F.col("n_users") / F.col("cohort_size"))
 
 
+def active_raters_rolling(ratings: DataFrame) -> DataFrame:
+    """Per calendar day: how many users rated on it, in the week and in the four weeks that end with it.
+
+    After a day with ratings a user stays active until a period is over or the
+    user rates again. Only these beginnings and ends are counted and then added
+    up day by day, so no user is counted once for each day of a period.
+    """
+    active = ratings.where("ts IS NOT NULL").select("user_id", utc_day(F.col("ts")).alias("day")).distinct()
+    again = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    spans = active.select("day", again.alias("again"))
+    periods = {"n_day": 1, "n_week": 7, "n_month": 28}
+    changes = [F.struct("day", *(F.lit(1).alias(name) for name in periods))]
+    for name, days in periods.items():
+        end = F.least(F.date_add("day", days), F.col("again"))
+        changes.append(F.struct(end.alias("day"), *(F.lit(-1 if name == other else 0).alias(other) for other in periods)))
+    by_day = spans.select(F.inline(F.array(*changes))).groupBy("day").agg(*(F.sum(name).alias(name) for name in periods))
+    ends = active.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+    days = ends.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # over one row a calendar day
+    return days.join(by_day, "day", "left").select(
+        "day", *(F.sum(F.coalesce(name, F.lit(0))).over(so_far).alias(name) for name in periods)
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def active_raters_rolling_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return active_raters_rolling(wh.ratings(spark, base_dir))
+
+
 def monthly_rater_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_rater_retention(wh.ratings(spark, base_dir))
 
@@ -148,6 +176,14 @@ def monthly_rating_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------ check SQL (DuckDB)
 
+ACTIVE_RATERS_ROLLING_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS rated FROM movie_ratings WHERE ts IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series(min(rated), max(rated), INTERVAL 1 DAY)) AS DATE) AS day FROM a)
+SELECT day, count(DISTINCT user_id) FILTER (WHERE rated = day) AS n_day,
+       count(DISTINCT user_id) FILTER (WHERE rated > day - 7) AS n_week, count(DISTINCT user_id) AS n_month
+FROM d LEFT JOIN a ON rated <= day AND rated > day - 28 GROUP BY day
+"""
+
 MONTHLY_RATER_RETENTION_SQL = """
 WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month
            FROM movie_ratings WHERE ts IS NOT NULL),

@@ -8,11 +8,13 @@ profiles on user_id, aggregate per (gender, age).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstats.functions.time import utc_day
 from reelstats.operators.relational import conform_schema, count_by
+from reelstats.plans.cleaning import VIEWERS_CLEAN_SQL, viewers_clean
 from reelstats.plans.common import profiles
 from reelstats.sources import warehouse as wh
 
@@ -48,6 +50,47 @@ def audience_by_gender_age_all_films(ratings: DataFrame, viewers: DataFrame) ->
     return count_by(joined, ["movie_id", "gender", "age"])
 
 
+CUBE_DIMENSIONS = ["gender", "age", "occupation_id", "year"]
+
+
+def audience_cube(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
+    """Ratings, users, films and mean score for every combination of gender, age, occupation and year.
+
+    ``level`` names the dimensions of a row; the others are NULL, and so is an
+    unknown value of its own dimensions. Rows without a time and unknown users
+    are left out. Ratings are first added up per film and combination, so the 16
+    levels are formed from those sums. A user has one gender, age and occupation:
+    users are counted from their years, once in the first of them where the level has no year.
+    """
+    people = viewers_clean(viewers).select("user_id", *CUBE_DIMENSIONS[:-1])
+    dated = ratings.where("ts IS NOT NULL").withColumn("year", F.year(utc_day(F.col("ts"))))
+    years = dated.groupBy("user_id", "movie_id", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("n_rated"), F.sum("rating").alias("total")
+    ).join(people, "user_id")
+    level = F.grouping_id().alias("_level")
+    zero = F.lit(0).cast("long")
+    by_film = years.groupBy("movie_id", *CUBE_DIMENSIONS).agg(*(F.sum(c).alias(c) for c in ("n", "n_rated", "total")))
+    films = by_film.cube(*CUBE_DIMENSIONS).agg(
+        level, F.sum("n").alias("n"), F.sum("n_rated").alias("n_rated"), F.sum("total").alias("total"),
+        F.count_distinct("movie_id").alias("n_films"), zero.alias("n_users"),
+    )
+    first = F.min("year").over(Window.partitionBy("user_id")) == F.col("year")
+    user_years = years.select("user_id", *CUBE_DIMENSIONS).distinct().withColumn("first", first)
+    # The year is the last dimension: it is left out where the level's last bit is set.
+    n_users = F.when(F.grouping("year") == 1, F.count_if("first")).otherwise(F.count(F.lit(1)))
+    users = user_years.cube(*CUBE_DIMENSIONS).agg(
+        level, zero.alias("n"), zero.alias("n_rated"), F.lit(None).cast("double").alias("total"), zero.alias("n_films"), n_users.alias("n_users"),
+    )
+    both = films.unionByName(users).groupBy("_level", *CUBE_DIMENSIONS).agg(
+        *(F.sum(c).alias(c) for c in ("n", "n_rated", "total", "n_films", "n_users"))
+    )
+    held = [F.when(F.col("_level").bitwiseAND(8 >> i) == 0, name) for i, name in enumerate(CUBE_DIMENSIONS)]
+    return both.select(
+        F.concat_ws(",", *held).alias("level"), *CUBE_DIMENSIONS, F.col("n").alias("n_ratings"), "n_users", "n_films",
+        F.when(F.col("n_rated") > 0, F.col("total") / F.col("n_rated")).alias("mean_rating"),
+    )
+
+
 AUDIENCE_SQL_TEMPLATE = """
 SELECT u.gender, u.age, count(*) AS n_ratings
 FROM {ratings} r
@@ -113,6 +156,10 @@ def audience_by_gender_age_all_films_job(spark: SparkSession, base_dir: str) ->
     return audience_by_gender_age_all_films(wh.ratings(spark, base_dir), wh.viewers(spark, base_dir))
 
 
+def audience_cube_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience_cube(wh.ratings(spark, base_dir), wh.viewers(spark, base_dir))
+
+
 def audience_report_typed_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return audience_typed_records(
         wh.read_table(spark, base_dir, "movie_ratings"), wh.read_table(spark, base_dir, "viewers")
@@ -133,3 +180,13 @@ SELECT r.movie_id, u.gender, u.age, count(*) AS n_ratings
 FROM movie_ratings r JOIN (SELECT DISTINCT user_id, gender, age FROM viewers) u USING (user_id)
 GROUP BY r.movie_id, u.gender, u.age
 """
+
+AUDIENCE_CUBE_SQL = f"""
+WITH r AS (SELECT gender, age, occupation_id, CAST(year(make_timestamp(ts * 1000000)) AS INTEGER) AS year, user_id, movie_id, rating
+           FROM movie_ratings JOIN ({VIEWERS_CLEAN_SQL}) USING (user_id) WHERE ts IS NOT NULL)
+SELECT concat_ws(',', CASE WHEN grouping(gender) = 0 THEN 'gender' END, CASE WHEN grouping(age) = 0 THEN 'age' END,
+                 CASE WHEN grouping(occupation_id) = 0 THEN 'occupation_id' END, CASE WHEN grouping(year) = 0 THEN 'year' END) AS level,
+       gender, age, occupation_id, year, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT movie_id) AS n_films, avg(rating) AS mean_rating
+FROM r GROUP BY CUBE (gender, age, occupation_id, year) HAVING count(*) > 0
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions.time import SECONDS_PER_DAY
 from reelstats.plans.common import PROFILE_COLUMNS, profiles
+from reelstats.plans.ingest import INGEST_RATING_LINES_SQL
 from reelstats.plans.merge import UPSERT_VIEWER_LINES_SQL, viewer_line_rejects
 from reelstats.session import job_folder
 from reelstats.sources import drops
@@ -76,6 +78,34 @@ def merge_drops(spark: SparkSession, root: str, viewer_lines: DataFrame) -> Data
     return released(spark, root, "history")
 
 
+def rating_profiles_as_of(rating_lines: DataFrame, viewers: DataFrame, viewer_lines: DataFrame) -> DataFrame:
+    """Every valid rating line with the profile that its user had when the rating was made.
+
+    A users line counts from the start (UTC) of the date in its file's name;
+    lines of files without a real date are left out. Of one user's lines of one
+    date the last one counts. Before the first, the user has the profile of the
+    profile table, or none. A rating meets its user's versions only, so a user
+    with very many ratings can be split over tasks.
+    """
+    day = F.regexp_extract("source_file", r"(?:^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)", 1).try_cast("date")
+    valid = drops.classify_viewer_lines(viewer_lines).where(F.col("reason").isNull()).withColumn("profile_date", day)
+    last = F.max_by(F.struct(*PROFILE_COLUMNS), F.struct("source_file", "line_no")).alias("p")
+    dated = valid.where("profile_date IS NOT NULL").groupBy("user_id", "profile_date").agg(last)
+    dated = dated.select("user_id", "p.*", "profile_date")
+    known = profiles(viewers).withColumn("profile_date", F.lit(None).cast("date")).unionByName(dated)
+    begins = F.unix_date("profile_date").cast("long") * SECONDS_PER_DAY
+    versions = known.withColumn("_begins", begins)
+    ends = F.lead("_begins").over(Window.partitionBy("user_id").orderBy("_begins"))
+    versions = versions.withColumn("_ends", ends).withColumnRenamed("user_id", "_user")
+    held = (F.col("user_id") == F.col("_user")) & (F.col("_begins").isNull() | (F.col("ts") >= F.col("_begins")))
+    held &= F.col("_ends").isNull() | (F.col("ts") < F.col("_ends"))
+    return drops.valid_rating_rows(rating_lines).join(versions, held, "left").drop("_user", "_begins", "_ends")
+
+
+def rating_profiles_as_of_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rating_profiles_as_of(wh.rating_lines(spark, base_dir), wh.viewers(spark, base_dir), wh.viewer_lines(spark, base_dir))
+
+
 def viewer_profile_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = job_folder(spark, "viewer_profile_history")
     start_history(spark, root, wh.viewers(spark, base_dir))
@@ -94,3 +124,16 @@ SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS version, gender, age, oc
        f AS from_file, l AS from_line, lead(f) OVER w AS to_file, lead(l) OVER w AS to_line, lead(user_id) OVER w IS NULL AS is_current
 FROM c WINDOW w AS (PARTITION BY user_id ORDER BY f NULLS FIRST, l)
 """
+
+RATING_PROFILES_AS_OF_SQL = UPSERT_VIEWER_LINES_SQL.split("w AS (")[0] + f"""
+r AS ({INGEST_RATING_LINES_SQL}),
+d AS (SELECT user_id, gender, age, occupation_id, zip_code, source_file AS f, line_no AS l,
+             TRY_CAST(regexp_extract(source_file, '(^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2) AS DATE) AS profile_date
+      FROM t WHERE shape_ok AND user_id > 0),
+k AS (SELECT * FROM d WHERE profile_date IS NOT NULL
+      UNION ALL SELECT DISTINCT user_id, gender, age, occupation_id, zip_code, NULL, NULL, NULL FROM viewers)
+SELECT source_file, line_no, r.user_id, movie_id, rating, ts, gender, age, occupation_id, zip_code, profile_date
+FROM r LEFT JOIN k ON r.user_id = k.user_id AND (profile_date IS NULL OR epoch(profile_date) <= ts)
+QUALIFY row_number() OVER (PARTITION BY source_file, line_no
+                           ORDER BY profile_date DESC NULLS LAST, f DESC NULLS LAST, l DESC NULLS LAST) = 1
+"""

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.components import connected_components
 from reelstats.plans.cleaning import films_clean_with_year, write_table
+from reelstats.session import job_folder
 from reelstats.sources import warehouse as wh
+from reelstats.sources.releases import release, released
 
 LEAST_CHARACTERS = 6
 
@@ -63,5 +65,35 @@ def film_identity_map(films: DataFrame) -> DataFrame:
     return mapped.withColumn("n_ids", F.count(F.lit(1)).over(Window.partitionBy("main_id")))
 
 
+def ratings_on_main_films(ratings: DataFrame, identity: DataFrame) -> DataFrame:
+    """Each user's latest rating of each film after all its entries became one.
+
+    ``identity`` maps film ids to their main id, as ``film_identity_map`` does;
+    other ids stay. Of a user's rows for one film the newest counts, then the
+    better rating, then the smaller former id (``from_movie_id``). ``n_moved``
+    counts the user's rows whose id changed.
+    """
+    moved = ratings.join(identity.select("movie_id", "main_id"), "movie_id", "left")
+    moved = moved.withColumn("main_id", F.coalesce("main_id", "movie_id"))
+    newest = F.max(F.struct("ts", "rating", (-F.col("movie_id")).alias("id"))).alias("r")
+    best = moved.groupBy("user_id", "main_id").agg(newest, F.count_if(F.col("movie_id") != F.col("main_id")).alias("n_moved"))
+    return best.select(
+        "user_id", F.col("main_id").alias("movie_id"), "r.rating", "r.ts", (-F.col("r.id")).alias("from_movie_id"), "n_moved"
+    )
+
+
+def merge_film_entries(spark: SparkSession, ratings: DataFrame, films: DataFrame, root: str) -> DataFrame:
+    """Releases ``movie_ratings`` on main films and ``films`` without the other entries together; returns the former."""
+    identity = write_table(spark, film_identity_map(films), "film_identity")
+    main = films.join(identity.where("movie_id = main_id"), "movie_id", "left_semi")
+    release(spark, root, {"movie_ratings": ratings_on_main_films(ratings, identity), "films": main})
+    return released(spark, root, "movie_ratings")
+
+
+def ratings_on_main_films_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = job_folder(spark, "ratings_on_main_films")
+    return merge_film_entries(spark, wh.ratings(spark, base_dir), wh.films(spark, base_dir), root)
+
+
 def film_identity_map_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return film_identity_map(wh.films(spark, base_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 RATINGS_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 VIEWERS_COLUMNS = ["user_id", "gender", "age", "occupation_id", "zip_code"]
+FEED_COLUMNS = ["batch_no", *RATINGS_COLUMNS]
 FILMS_COLUMNS = ["movie_id", "title", "genres"]
 LINES_COLUMNS = ["source_file", "line_no", "line"]
 
@@ -66,6 +67,10 @@ def products(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def rating_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "rating_feed").select(*FEED_COLUMNS)
+
+
 def warehouse_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "warehouse_stock").select(
         "id", "name", "quantity", "updated_at"

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "movie_ratings", "viewers", "films", "occupations", "age_bands", "rating_lines",
-    "viewer_lines", "film_lines", "pair_lines", "products", "warehouse_stock",
+    "viewer_lines", "film_lines", "pair_lines", "products", "warehouse_stock", "rating_feed",
 ]
 
 
