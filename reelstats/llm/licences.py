@@ -1,11 +1,14 @@
 """Licence notices in documents: a trained paragraph classifier with a template check.
 
-Every line of a text is a paragraph. A multinomial logistic regression over
-hashed one- and two-word features tells licence families from each other, from
-unknown licences and from ordinary text. It learns from the notices below, cut
-and altered at random, and from ordinary lines of the corpus. A family it names is
-confirmed if the line shares enough of its word pairs with one of the family's
-notices; else the paragraph is a licence of an unknown family.
+A multinomial logistic regression over hashed one- and two-word features tells
+licence families from each other, from unknown licences and from ordinary text.
+It learns from the notices below, cut and altered at random, and from ordinary
+lines of the corpus. It judges every line, and every paragraph in overlapping
+windows of about a notice's length, so that a notice in the midst of a long line
+or wrapped over several is seen too. A family it names is confirmed if the words
+share enough of their pairs with one of the family's notices; else they are a
+licence of an unknown family. A confirmed notice takes in the lines around it that
+go on with its wording.
 """
 
 from __future__ import annotations
@@ -68,6 +71,10 @@ NONE, OTHER = "none", "unknown"
 CLASSES = [NONE, OTHER, *NOTICES]
 FEATURES = 1 << 16
 CONFIRMED = 0.5
+# Words of a window, and from one window to the next: a notice of up to 9 words is whole in one of them.
+WINDOW, STRIDE = 12, 4
+# A window of no confirmed family has to be this likely a licence and to have two word pairs of any notice; a line of its own needs one half.
+SURE = 0.95
 VERSION = re.compile(r"(?<![\w.])v?(\d+(?:\.\d+)?)(?![\w])", re.I)
 
 
@@ -149,6 +156,7 @@ def _pairs(text: str) -> set:
 
 
 _TEMPLATES = {name: [_pairs(line) for line in lines] for name, lines in NOTICES.items()}
+_WORDING = set().union(*(_pairs(line) for line in UNKNOWN), *(pairs for known in _TEMPLATES.values() for pairs in known))
 
 
 def template_share(line: str, family: str) -> float:
@@ -157,15 +165,127 @@ def template_share(line: str, family: str) -> float:
     return max((len(own & t) / max(1, min(len(own), len(t))) for t in _TEMPLATES[family]), default=0.0)
 
 
+def likely_spans(model: LineClassifier, codes: np.ndarray, at: np.ndarray) -> dict[int, list[tuple]]:
+    """Lines and windows that are likely notices, by the number of their text.
+
+    ``codes`` are the words and line ends of all texts and ``at`` the texts' limits in
+    them. A span is where it begins (line, word in it), where it ends (line, word
+    after it), whether it is a whole line, and the chances of all classes.
+    """
+    ends, word = np.concatenate([[0], np.cumsum(codes == 0)]), np.flatnonzero(codes)
+    text = np.repeat(np.arange(len(at) - 1), np.diff(at))[word]
+    line, place = ends[word] - ends[at[text]], np.arange(len(word))
+    other = np.diff(text, prepend=-1) > 0
+    in_line, in_part = other | (np.diff(line, prepend=0) > 0), other | (np.diff(line, prepend=0) > 1)  # an empty line ends a paragraph
+    number = place - np.maximum.accumulate(np.where(in_line, place, 0))
+    spans: dict[int, list[tuple]] = {}
+    for whole, first in ((True, in_line), (False, in_part)):
+        single, double = ngrams(codes[word], first)
+        total = np.cumsum(model.weights[single] + model.weights[double], axis=0, dtype=np.float64)
+        total = np.concatenate([np.zeros((1, len(CLASSES))), total])
+        begins = np.flatnonzero(first)
+        stops = np.append(begins[1:], len(word))
+        if not whole:
+            since, left = place - np.maximum.accumulate(np.where(first, place, 0)), stops[np.cumsum(first) - 1] - place
+            begins = np.flatnonzero((since % STRIDE == 0) & ((since == 0) | (left > WINDOW - STRIDE)))
+            stops = begins + np.minimum(WINDOW, left[begins])
+        chances = model.probabilities((total[stops] - total[begins]) / np.sqrt(2 * (stops - begins))[:, None])
+        for h in np.flatnonzero(chances[:, 0] < 0.5):
+            a, b = begins[h], stops[h] - 1
+            spans.setdefault(int(text[a]), []).append(((int(line[a]), int(number[a])), (int(line[b]), int(number[b]) + 1), whole, chances[h]))
+    return spans
+
+
+class Lines(list):
+    """The lines of a text, which find each line's words once."""
+
+    def __init__(self, text: str):
+        super().__init__(text.split("\n"))
+        self.words: dict[int, list[tuple[str, int, int]]] = {}
+
+    def words_of(self, k: int) -> list[tuple[str, int, int]]:
+        """The lower-case words of line ``k`` with their begin and end in it."""
+        if k not in self.words:
+            origin = [i for i, c in enumerate(self[k]) for _ in c.lower()]  # some letters have two in lower case
+            self.words[k] = [(m[0], origin[m.start()], origin[m.end() - 1] + 1) for m in TOKEN.finditer(self[k].lower())]
+        return self.words[k]
+
+    def between(self, begin: tuple[int, int], end: tuple[int, int]) -> str:
+        (a, first), (b, last) = begin, end
+        start, stop = self.words_of(a)[first][1], self.words_of(b)[last - 1][2]
+        return self[a][start:stop] if a == b else "\n".join([self[a][start:], *self[a + 1:b], self[b][:stop]])
+
+    def trimmed(self, begin: tuple[int, int], end: tuple[int, int], family: str) -> tuple[tuple[int, int], tuple[int, int]]:
+        """The part from the first to the last two words that a notice of the family has."""
+        places = [(k, i) for k in range(begin[0], end[0] + 1) for i in range(len(self.words_of(k))) if begin <= (k, i) < end]
+        known = set().union(*_TEMPLATES[family])
+        own = [i for i, (a, b) in enumerate(zip(places[:-1], places[1:], strict=True)) if (self.words_of(a[0])[a[1]][0], self.words_of(b[0])[b[1]][0]) in known]
+        if not own:
+            return begin, end
+        last, number = places[own[-1] + 1]
+        return places[own[0]], (last, number + 1)
+
+
+def judged(text: str, chances: np.ndarray) -> tuple[str, float, float]:
+    """Family, probability and template share of a likely notice."""
+    best = int(chances[1:].argmax()) + 1
+    share = template_share(text, CLASSES[best]) if best > 1 else 0.0
+    known = best > 1 and share >= CONFIRMED
+    return CLASSES[best] if known else OTHER, float(chances[best] if known else 1 - chances[0]), share
+
+
+def goes_on(line: str, after: str, family: str) -> bool:
+    """Whether the wording of one of the family's notices runs on from ``line`` into the line ``after`` it."""
+    first, second = ([w for w in TOKEN.findall(part.lower()) if not w[0].isdigit()] for part in (line, after))
+    if not first or not second:
+        return False
+    pairs = {*zip(first[:-1], first[1:], strict=True), *zip(second[:-1], second[1:], strict=True)}
+    return any((first[-1], second[0]) in known and 2 * len(pairs & known) >= len(pairs) for known in _TEMPLATES.get(family, []))
+
+
+def notices_in(lines: Lines, spans: list[tuple]) -> list[tuple]:
+    """One row for each notice in a text: first line, text, family, probability, template share and version."""
+    whole = {begin[0]: judged(lines[begin[0]], chances) for begin, _, is_line, chances in spans if is_line}
+    found, upto = [], -1
+    for k, (family, chance, share) in sorted(whole.items()):
+        if k <= upto:  # a notice before has it
+            continue
+        first = last = k
+        while last + 1 < len(lines) and goes_on(lines[last], lines[last + 1], family):
+            last += 1
+        while first - 1 > upto and goes_on(lines[first - 1], lines[first], family):
+            first -= 1
+        upto = last
+        found.append(((first, 0), (last + 1, 0), "\n".join(lines[first:last + 1]), family, chance, share))
+    taken = {k for begin, end, *_ in found for k in range(begin[0], end[0])}
+    parts: list[tuple] = []
+    for begin, end, is_line, chances in sorted(spans, key=lambda span: span[:2]):
+        if is_line or not taken.isdisjoint(range(begin[0], end[0] + 1)):
+            continue
+        text = lines.between(begin, end)
+        family, chance, share = judged(text, chances)
+        if family != OTHER:
+            begin, end = lines.trimmed(begin, end, family)
+        elif chance < SURE or len(_pairs(text) & _WORDING) < 2:
+            continue
+        if parts and begin < parts[-1][1]:  # two windows saw the same notice: the better one names it
+            before = parts.pop()
+            family, chance, share = max((family, chance, share), before[2:], key=lambda v: (v[0] != OTHER, v[2], v[1]))
+            begin, end = min(begin, before[0]), max(end, before[1])
+        parts.append((begin, end, family, chance, share))
+    found += [(begin, end, lines.between(begin, end), *verdict) for begin, end, *verdict in parts]
+    return [(begin[0], text, *verdict, (v := VERSION.search(text)) and v[1]) for begin, _, text, *verdict in sorted(found)]
+
+
 def licence_notices(docs: DataFrame, ordinary_lines: int = 3000) -> DataFrame:
     """The licence notices in ``docs`` (doc_id, text), one row each.
 
-    Returns ``doc_id``, ``line`` (from 0), ``text`` of the line, ``family``
-    ("unknown" if no listed one is confirmed), ``probability`` that the line is a
-    notice of the named family or, for "unknown", any licence notice,
-    ``template_share`` and ``version`` (null if the line names none). About
+    Returns ``doc_id``, ``line`` (from 0) where it begins, ``text`` (whole lines, or the
+    part of a long one), ``family`` ("unknown" if no listed one is confirmed),
+    ``probability`` that it is a notice of the named family or, for "unknown", any licence notice,
+    ``template_share`` and ``version`` (null if it names none). About
     ``ordinary_lines`` documents give lines for training, without those that speak of
-    licences. Null and empty texts have no notices; equal rows give equal notices.
+    licences; of a longer line its first 2000 characters. Null and empty texts have no notices; equal rows give equal notices.
     """
     docs = docs.select("doc_id", "text")
     n = max(1, docs.count())
@@ -181,28 +301,9 @@ def licence_notices(docs: DataFrame, ordinary_lines: int = 3000) -> DataFrame:
                 codes, at = _WORDS.encode(pc.fill_null(part.column("text"), ""))
                 if not len(codes):
                     continue
-                first = np.zeros(len(codes), bool)
-                first[at[:-1][at[:-1] < len(codes)]] = True
-                breaks = np.flatnonzero(codes == 0)
-                first[breaks[breaks + 1 < len(codes)] + 1] = True
-                first[breaks] = True  # a break is a line of its own here, and never a notice
-                starts = np.flatnonzero(first)
-                single, double = ngrams(codes, first)
-                sums = np.add.reduceat(model.weights[single] + model.weights[double], starts, axis=0)
-                sizes = np.diff(np.append(starts, len(codes)))
-                chances = model.probabilities(sums / np.sqrt(2 * sizes)[:, None])
-                hits = np.flatnonzero((chances[:, 0] < 0.5) & (codes[starts] != 0))
-                found, texts = [], part.column("text")
-                for h in hits:
-                    k = int(np.searchsorted(at, starts[h], "right")) - 1
-                    number = int((codes[at[k]:starts[h]] == 0).sum())
-                    line = texts[k].as_py().split("\n")[number]
-                    best = int(chances[h, 1:].argmax()) + 1
-                    share = template_share(line, CLASSES[best]) if best > 1 else 0.0
-                    known = best > 1 and share >= CONFIRMED
-                    version = VERSION.search(line)
-                    found.append((part.column("doc_id")[k].as_py(), number, line, CLASSES[best] if known else OTHER,
-                                  float(chances[h, best] if known else 1 - chances[h, 0]), share, version and version[1]))
+                found, texts, ids = [], part.column("text"), part.column("doc_id")
+                for k, spans in likely_spans(model, codes, at).items():
+                    found += [(ids[k].as_py(), *notice) for notice in notices_in(Lines(texts[k].as_py()), spans)]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names=schema.names)
 

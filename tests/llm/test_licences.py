@@ -38,3 +38,27 @@ def test_notices_and_their_families(spark):
     assert len(got - want) <= 0.03 * len(want), sorted((r.doc_id, r.text) for r in rows if (r.doc_id, r.line, r.family, r.version) not in want)[:5]
     assert all(docs[r.doc_id][1].split("\n")[r.line] == r.text for r in rows if r.doc_id < 600)
     assert licences.licence_notices(df.limit(0)).count() == 0
+
+
+def test_notices_in_long_lines_and_over_several(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("aeilnorst", k=rng.randint(1, 8))) for _ in range(900)]
+    prose = lambda n: " ".join(rng.choices(words, k=n))
+    mit, docs, want = licences.NOTICES["MIT"][-1], [], []
+    for i in range(60):
+        notice = rng.choice(["Released under the MIT License", "Licensed under the Apache License, Version 2.0", "Licensed under the Zebra Public License"])
+        docs.append((i, f"{prose(3)}\n{prose(rng.choice([30, 200]))} {notice}. {prose(200)}\n{prose(9)}"))
+        want.append((i, 1, next((f for f in ("MIT", "Apache") if f in notice), "unknown")))
+    own = mit.split()
+    for i in range(60, 90):
+        wrapped = [" ".join(own[k:k + 5]) for k in range(0, len(own), 5)]
+        docs.append((i, "\n".join([prose(12), *wrapped, prose(12)])))
+        want.append((i, 1, "MIT"))
+    docs += [(i, f"{prose(400)}\n{prose(5)}\n{prose(5)}") for i in range(90, 190)]
+    rows = licences.licence_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    got = [(r.doc_id, r.line, r.family) for r in rows]
+    assert len(set(want) & set(got)) >= 0.95 * len(want), sorted(set(want) - set(got))[:9]
+    assert len(got) <= 1.05 * len(want), [r for r in rows if (r.doc_id, r.line, r.family) not in want][:9]
+    assert all(r.text in docs[r.doc_id][1] for r in rows)
+    whole = [r.text.replace("\n", " ") == mit for r in rows if 60 <= r.doc_id < 90]
+    assert sum(whole) >= 27
