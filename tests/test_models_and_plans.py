@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
 
 import numpy as np
 from hypothesis import given, settings
@@ -144,3 +145,17 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir, n):
         a = sorted(map(tuple, fn(ratings).collect()), key=repr)
         b = sorted(map(tuple, fn(shuffled).collect()), key=repr)
         assert a == b
+
+
+def test_taste_profiles_read_the_ratings_once(spark, small_dir):
+    wide, _ = models.taste_profiles(wh.ratings(spark, small_dir), wh.films(spark, small_dir))
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[[^]]*rating#", plan)) == 1
+
+
+def test_taste_profiles_by_hand(spark):
+    ratings = spark.createDataFrame([(1, 1, 5.0, 1), (1, 2, 2.0, 1), (1, 9, 2.0, 1), (2, 9, 4.0, 1), (3, 2, 1.0, 1), (3, 2, 3.0, 2)], RATINGS)
+    films = spark.createDataFrame([(1, "A", "War|Drama"), (2, "B", "drama"), (8, "C", "Crime")], "movie_id long, title string, genres string")
+    wide, vocabulary = models.taste_profiles(ratings, films)
+    assert vocabulary == ["crime", "drama", "war"]
+    assert sorted(map(tuple, wide.collect())) == [(1, 0.0, 0.5, 2.0, 3.0, 3), (3, 0.0, 0.0, 0.0, 3.0, 1)]
