@@ -8,6 +8,7 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -159,3 +160,19 @@ def test_taste_profiles_by_hand(spark):
     wide, vocabulary = models.taste_profiles(ratings, films)
     assert vocabulary == ["crime", "drama", "war"]
     assert sorted(map(tuple, wide.collect())) == [(1, 0.0, 0.5, 2.0, 3.0, 3), (3, 0.0, 0.0, 0.0, 3.0, 1)]
+
+
+def test_neighbours_are_whole_across_buffers(monkeypatch):
+    rng = np.random.default_rng(5)
+    rated = [np.sort(rng.choice(12, int(n), replace=False)) for n in rng.integers(2, 9, 40)]
+    ratings = [rng.integers(1, 6, len(r)).astype(float) for r in rated]
+    films = pa.table({"place": np.arange(12, dtype=np.int32), "movie_id": np.arange(12) * 10, "norm": np.ones(12)})
+    mine = [i for i, r in enumerate(rated) if (r % 3 == 1).any()]
+    users = pa.table({
+        "block": np.full(len(mine), 1), "places": pa.array([rated[i] for i in mine], pa.list_(pa.int32())), "ratings": [ratings[i] for i in mine],
+    })
+    whole = similarity.neighbours(4, 12, 3)(users, films)
+    assert set(whole["movie_id"].to_pylist()) == {10, 40, 70, 100} and whole.num_rows == 16
+    for size in (1, 7, 50):
+        monkeypatch.setattr(similarity, "_PAIR_BUFFER", size)
+        assert similarity.neighbours(4, 12, 3)(users, films).equals(whole)
