@@ -176,3 +176,15 @@ def test_neighbours_are_whole_across_buffers(monkeypatch):
     for size in (1, 7, 50):
         monkeypatch.setattr(similarity, "_PAIR_BUFFER", size)
         assert similarity.neighbours(4, 12, 3)(users, films).equals(whole)
+
+
+def test_candidates_are_the_best_films_of_each_user():
+    rng = np.random.default_rng(2)
+    users, films = rng.normal(size=(5, 3)).astype(np.float32), rng.normal(size=(30, 3)).astype(np.float32)
+    got = models.best_candidates(
+        pa.table({"user_id": np.arange(5), "features": list(users), "n_seen": np.arange(5) * 6}),
+        pa.table({"movie_id": np.arange(30), "features": list(films)}),
+    ).to_pandas()
+    for user, scores in enumerate(users @ films.T):
+        want = set(np.argsort(-scores)[:10 + 6 * user])
+        assert set(got.movie_id[got.user_id == user]) == want
