@@ -188,3 +188,9 @@ def test_candidates_are_the_best_films_of_each_user():
     for user, scores in enumerate(users @ films.T):
         want = set(np.argsort(-scores)[:10 + 6 * user])
         assert set(got.movie_id[got.user_id == user]) == want
+
+
+def test_factor_blocks_grow_with_the_ratings(spark, monkeypatch):
+    monkeypatch.setattr(models, "RATINGS_PER_BLOCK", 5)
+    rows = spark.createDataFrame([(u, i, 3.0) for u in range(10) for i in range(6)], "uidx int, iidx int, rating double")
+    assert models.fit_als(rows, rank=2, max_iter=1).userFactors.rdd.getNumPartitions() == 12
