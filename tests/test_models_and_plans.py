@@ -194,3 +194,8 @@ def test_factor_blocks_grow_with_the_ratings(spark, monkeypatch):
     monkeypatch.setattr(models, "RATINGS_PER_BLOCK", 5)
     rows = spark.createDataFrame([(u, i, 3.0) for u in range(10) for i in range(6)], "uidx int, iidx int, rating double")
     assert models.fit_als(rows, rank=2, max_iter=1).userFactors.rdd.getNumPartitions() == 12
+
+
+def test_holdout_scores_come_from_the_written_ratings(spark, small_dir):
+    result = models.holdout_rmse(wh.ratings(spark, small_dir))
+    assert not any(small_dir in name for name in result.inputFiles())
