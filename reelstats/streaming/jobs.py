@@ -6,9 +6,9 @@ stopping and restarting it at any point yields the same final tables. The
 helpers run a stream with ``availableNow`` (consume what has landed, then
 stop); a long-running deployment passes a processing-time trigger instead.
 
-State lives in Spark's state store and is partitioned by the grouping key
-(film, day, or the full row for de-duplication), so it spreads over the
-cluster like any shuffle.
+Small state (one row per film) lives in Spark's state store. State that grows
+with the ratings (rows, users and films seen) lives in the written tables, which
+each batch joins like any other table.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from reelstats.functions.time import utc_day
 from reelstats.operators.relational import top_k_per_group
 from reelstats.session import ensure_checkpoint_dir
 from reelstats.sources import drops
-from reelstats.streaming.sinks import AppendTable, UpsertTable
+from reelstats.streaming.sinks import AppendTable, FirstSeenTable, TotalsTable, UpsertTable
 
 RATINGS_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -106,27 +106,25 @@ def _days(spark: SparkSession, source: str) -> DataFrame:
 def daily_rating_counts(spark: SparkSession, source: str, root: str, trigger: dict | None = None) -> DataFrame:
     """Rows, distinct users and distinct films per UTC day; late rows count in their day.
 
-    Distinct counts are streaming de-duplication of (day, user) and
-    (day, film) pairs followed by a count, each its own query and state.
+    The (day, user) and (day, film) pairs seen so far are tables. Each batch
+    adds its new pairs to them and their numbers to the days.
     """
-    parts = {
-        "n_rows": _days(spark, source).groupBy("day").agg(F.count(F.lit(1)).alias("n")),
-        "n_users": _days(spark, source).dropDuplicates(["day", "user_id"]).groupBy("day").agg(
-            F.count(F.lit(1)).alias("n")),
-        "n_films": _days(spark, source).dropDuplicates(["day", "movie_id"]).groupBy("day").agg(
-            F.count(F.lit(1)).alias("n")),
+    days = TotalsTable(os.path.join(root, "daily_counts"), ["day"])
+    pairs = {
+        "n_users": ("user_id", FirstSeenTable(os.path.join(root, "daily_users"))),
+        "n_films": ("movie_id", FirstSeenTable(os.path.join(root, "daily_films"))),
     }
-    tables, running = {}, []
-    for name, df in parts.items():
-        tables[name] = UpsertTable(os.path.join(root, f"daily_{name}"), ["day"])
-        running.append(_start(df, root, f"daily_{name}", tables[name], trigger=trigger))
-    # The three queries run side by side; each keeps its own checkpoint.
-    for query in running:
-        query.awaitTermination()
-    out = tables["n_rows"].read(spark).withColumnRenamed("n", "n_rows")
-    for name in ("n_users", "n_films"):
-        out = out.join(tables[name].read(spark).withColumnRenamed("n", name), "day", "left")
-    return out.select("day", "n_rows", "n_users", "n_films")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
+        for name, (key, seen) in pairs.items():
+            seen(batch.select("day", key), batch_id)
+            new = seen.added(batch.sparkSession, batch_id).groupBy("day").agg(F.count(F.lit(1)).alias(name))
+            counts = counts.join(new, "day", "left")
+        days(counts.na.fill(0), batch_id)
+
+    _run(_days(spark, source), root, "daily_counts", sink, mode="append", trigger=trigger)
+    return days.read(spark).select("day", "n_rows", "n_users", "n_films")
 
 
 def daily_counts_with_watermark(

@@ -58,6 +58,23 @@ class AppendTable:
         return spark.read.option("basePath", path).parquet(path).drop("batch")
 
 
+class FirstSeenTable(AppendTable):
+    """Appends the rows of each micro-batch that no earlier batch held, each once.
+
+    The table itself is the memory of all rows seen, so it is read in every
+    batch, and nothing has to be kept in executors between batches. NULLs are equal.
+    """
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = _read_or_none(batch.sparkSession, os.path.join(self.root, "data"))
+        earlier = None if rows is None else rows.where(F.col("batch") < batch_id).select(*batch.columns)
+        super().__call__(batch.distinct() if earlier is None else batch.subtract(earlier), batch_id)
+
+    def added(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that came with this batch."""
+        return spark.read.parquet(os.path.join(self.root, "data", f"batch={batch_id}"))
+
+
 class UpsertTable:
     """Keeps one row per key: each micro-batch replaces the rows of its keys.
 
@@ -82,14 +99,23 @@ class UpsertTable:
         if self.log.committed(spark, batch_id):
             return
         previous = self.current(spark)
-        merged = batch if previous is None else previous.join(
-            batch.select(*self.keys), self.keys, "left_anti"
-        ).unionByName(batch)
+        merged = batch if previous is None else self._merged(previous, batch)
         merged.write.mode("overwrite").parquet(self._version(batch_id))
         self.log.record(spark, batch_id)
 
+    def _merged(self, previous: DataFrame, batch: DataFrame) -> DataFrame:
+        return previous.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
+
     def read(self, spark: SparkSession) -> DataFrame:
         table = self.current(spark)
         if table is None:
             raise ValueError(f"no batch committed under {self.root}")
         return table
+
+
+class TotalsTable(UpsertTable):
+    """Keeps the sums per key: each micro-batch, with one row per key, is added to what its keys have."""
+
+    def _merged(self, previous: DataFrame, batch: DataFrame) -> DataFrame:
+        sums = [F.sum(c).alias(c) for c in batch.columns if c not in self.keys]
+        return previous.unionByName(batch).groupBy(*self.keys).agg(*sums)

@@ -105,6 +105,26 @@ def test_streams_resume_after_stop(spark, small_dir, tmp_path):
     assert monitor.n_rows == ratings.count()
 
 
+# Ratings made up for this test; the second file repeats rows of the first and adds late ones.
+STREAM_FILES = [
+    [(1, 7, 4.0, 10), (1, 7, 4.0, 10), (2, 7, None, 20), (2, 8, 3.0, 86400)],
+    [(1, 7, 4.0, 10), (2, 7, None, 20), (3, 7, 5.0, 30), (2, 9, 1.0, None), (2, 9, 1.0, None)],
+]
+STREAM_CASES = [
+    (jobs.daily_rating_counts, [(dt.date(1970, 1, 1), 6, 3, 1), (dt.date(1970, 1, 2), 1, 1, 1)]),
+]
+
+
+@pytest.mark.parametrize("job,want", STREAM_CASES)
+def test_streams_keep_seen_rows_in_tables(spark, tmp_path, job, want):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    for i, rows in enumerate(STREAM_FILES):
+        spark.createDataFrame(rows, jobs.RATINGS_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"chunk={i}"))
+        found = job(spark, os.path.join(landing, "*"), root)
+    assert _sorted(found) == want
+    assert not list((tmp_path / "state" / "_checkpoints").glob("*/state"))  # no state store that holds every row in executors
+
+
 def test_stream_ingest_matches_batch(spark, small_dir, tmp_path):
     lines = wh.rating_lines(spark, small_dir)
     landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
