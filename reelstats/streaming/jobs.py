@@ -55,17 +55,10 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return _landing(spark, LINES_SCHEMA, files_per_batch).parquet(source)
 
 
-def _start(df: DataFrame, root: str, name: str, sink, mode: str = "update", trigger: dict | None = None):
+def _run(df: DataFrame, root: str, name: str, sink, mode: str = "update", trigger: dict | None = None):
     writer = (df.writeStream.outputMode(mode)
               .option("checkpointLocation", os.path.join(root, "_checkpoints", name)))
-    writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option(
-        "path", sink
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def _run(df: DataFrame, root: str, name: str, sink, mode: str = "update", trigger: dict | None = None):
-    query = _start(df, root, name, sink, mode, trigger)
+    query = writer.foreachBatch(sink).trigger(**(trigger or {"availableNow": True})).start()
     query.awaitTermination()
     return query
 
@@ -194,10 +187,9 @@ def rating_quality_monitor(spark: SparkSession, source: str, root: str,
 def dedup_rating_stream(spark: SparkSession, source: str, root: str, trigger: dict | None = None) -> DataFrame:
     """Each distinct rating row delivered once, however far apart its copies arrive.
 
-    The seen-row state is keyed by the whole row and kept without a
-    watermark, because a copy may arrive at any later time.
+    A copy may arrive at any later time, so each batch is compared with all
+    rows delivered before.
     """
-    path = os.path.join(root, "distinct_ratings")
-    firsts = rating_stream(spark, source).dropDuplicates(["user_id", "movie_id", "rating", "ts"])
-    _run(firsts, root, "dedup", path, mode="append", trigger=trigger)
-    return spark.read.schema(RATINGS_SCHEMA).parquet(path)
+    table = FirstSeenTable(os.path.join(root, "distinct_ratings"))
+    _run(rating_stream(spark, source), root, "dedup", table, mode="append", trigger=trigger)
+    return table.read(spark)
