@@ -142,9 +142,12 @@ def daily_counts_with_watermark(
 def daily_top_films(spark: SparkSession, source: str, root: str, k: int = 10,
                     trigger: dict | None = None) -> DataFrame:
     """The k most-rated films of each UTC day from counts maintained by the stream."""
-    counts = _days(spark, source).groupBy("day", "movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
-    table = UpsertTable(os.path.join(root, "day_film_counts"), ["day", "movie_id"])
-    _run(counts, root, "day_film_counts", table, trigger=trigger)
+    table = TotalsTable(os.path.join(root, "day_film_counts"), ["day", "movie_id"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table(batch.groupBy("day", "movie_id").agg(F.count(F.lit(1)).alias("n_ratings")), batch_id)
+
+    _run(_days(spark, source), root, "day_film_counts", sink, mode="append", trigger=trigger)
     order = [F.col("n_ratings").desc(), F.col("movie_id").asc()]
     return top_k_per_group(table.read(spark), ["day"], order, k).select("day", "rank", "movie_id", "n_ratings")
 

@@ -113,6 +113,7 @@ STREAM_FILES = [
 STREAM_CASES = [
     (jobs.daily_rating_counts, [(dt.date(1970, 1, 1), 6, 3, 1), (dt.date(1970, 1, 2), 1, 1, 1)]),
     (jobs.dedup_rating_stream, sorted({row for rows in STREAM_FILES for row in rows}, key=repr)),
+    (jobs.daily_top_films, [(dt.date(1970, 1, 1), 1, 7, 6), (dt.date(1970, 1, 2), 1, 8, 1)]),
 ]
 
 
