@@ -8,13 +8,13 @@ profiles on user_id, aggregate per (gender, age).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.functions.time import utc_day
 from reelstats.operators.relational import conform_schema, count_by
-from reelstats.plans.cleaning import VIEWERS_CLEAN_SQL, viewers_clean
+from reelstats.plans.cleaning import GENDERS, VIEWERS_CLEAN_SQL, viewers_clean, write_table
 from reelstats.plans.common import profiles
 from reelstats.sources import warehouse as wh
 
@@ -51,6 +51,37 @@ def audience_by_gender_age_all_films(ratings: DataFrame, viewers: DataFrame) ->
 
 
 CUBE_DIMENSIONS = ["gender", "age", "occupation_id", "year"]
+# Where each dimension's number begins in a combination's number; the level has the first 4 bits.
+_FIRST_BIT = {"gender": 4, "age": 6, "occupation_id": 12, "year": 17}
+_WIDTH = {"gender": 2, "age": 6, "occupation_id": 5, "year": 47}
+
+
+def _combination(level: Column) -> Column:
+    """One number for a level and its values of all dimensions; NULL and left out values count as 0."""
+    gender = F.array_position(F.array(*map(F.lit, GENDERS)), F.col("gender"))
+    numbers = {"gender": gender, "age": F.col("age"), "occupation_id": F.col("occupation_id") + 1, "year": F.col("year")}
+    number = level.cast("long")
+    for name, value in numbers.items():
+        number = number + F.shiftleft(F.coalesce(value.cast("long"), F.lit(0).cast("long")), _FIRST_BIT[name])
+    return number
+
+
+def _films_per_combination(rows: DataFrame) -> DataFrame:
+    """``combination`` of every level and ``n_films``.
+
+    A film's combinations are few, however many ratings it has. They are gathered
+    once and cut to each level within the film's row.
+    """
+
+    def cut(level: int) -> Column:
+        held = [name for i, name in enumerate(CUBE_DIMENSIONS) if not level & 8 >> i]
+        bits = sum(((1 << _WIDTH[name]) - 1) << _FIRST_BIT[name] for name in held)
+        mask = F.lit(bits - (1 << 64) if bits >= 1 << 63 else bits).cast("long")
+        return F.array_distinct(F.transform("full", lambda c: c.bitwiseAND(mask) + level))
+
+    films = rows.groupBy("movie_id").agg(F.collect_set(_combination(F.lit(0))).alias("full"))
+    levels = F.flatten(F.array(*map(cut, range(1 << len(CUBE_DIMENSIONS)))))
+    return films.select(F.explode(levels).alias("combination")).groupBy("combination").agg(F.count(F.lit(1)).alias("n_films"))
 
 
 def audience_cube(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
@@ -58,35 +89,29 @@ def audience_cube(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
 
     ``level`` names the dimensions of a row; the others are NULL, and so is an
     unknown value of its own dimensions. Rows without a time and unknown users
-    are left out. Ratings are first added up per film and combination, so the 16
-    levels are formed from those sums. A user has one gender, age and occupation:
-    users are counted from their years, once in the first of them where the level has no year.
+    are left out. Ratings and users are first added up per full combination, so the
+    16 levels are formed from a few thousand rows. A user has one gender, age and
+    occupation: users are counted from their years, once in the first of them where
+    the level has no year.
     """
     people = viewers_clean(viewers).select("user_id", *CUBE_DIMENSIONS[:-1])
-    dated = ratings.where("ts IS NOT NULL").withColumn("year", F.year(utc_day(F.col("ts"))))
-    years = dated.groupBy("user_id", "movie_id", "year").agg(
-        F.count(F.lit(1)).alias("n"), F.count("rating").alias("n_rated"), F.sum("rating").alias("total")
-    ).join(people, "user_id")
-    level = F.grouping_id().alias("_level")
-    zero = F.lit(0).cast("long")
-    by_film = years.groupBy("movie_id", *CUBE_DIMENSIONS).agg(*(F.sum(c).alias(c) for c in ("n", "n_rated", "total")))
-    films = by_film.cube(*CUBE_DIMENSIONS).agg(
-        level, F.sum("n").alias("n"), F.sum("n_rated").alias("n_rated"), F.sum("total").alias("total"),
-        F.count_distinct("movie_id").alias("n_films"), zero.alias("n_users"),
-    )
+    dated = ratings.where("ts IS NOT NULL").select("user_id", "movie_id", "rating", F.year(utc_day(F.col("ts"))).alias("year"))
+    rows = write_table(ratings.sparkSession, dated.join(people, "user_id"), "audience_ratings")
+    n = F.count(F.lit(1))
+    sums = rows.groupBy(*CUBE_DIMENSIONS).agg(n.alias("n"), F.count("rating").alias("n_rated"), F.sum("rating").alias("total"))
     first = F.min("year").over(Window.partitionBy("user_id")) == F.col("year")
-    user_years = years.select("user_id", *CUBE_DIMENSIONS).distinct().withColumn("first", first)
+    user_years = rows.select("user_id", *CUBE_DIMENSIONS).distinct().withColumn("first", first)
+    users = user_years.groupBy(*CUBE_DIMENSIONS).agg(n.alias("n_users"), F.count_if("first").alias("n_first"))
     # The year is the last dimension: it is left out where the level's last bit is set.
-    n_users = F.when(F.grouping("year") == 1, F.count_if("first")).otherwise(F.count(F.lit(1)))
-    users = user_years.cube(*CUBE_DIMENSIONS).agg(
-        level, zero.alias("n"), zero.alias("n_rated"), F.lit(None).cast("double").alias("total"), zero.alias("n_films"), n_users.alias("n_users"),
-    )
-    both = films.unionByName(users).groupBy("_level", *CUBE_DIMENSIONS).agg(
-        *(F.sum(c).alias(c) for c in ("n", "n_rated", "total", "n_films", "n_users"))
+    n_users = F.when(F.grouping("year") == 1, F.sum("n_first")).otherwise(F.sum("n_users"))
+    cube = sums.unionByName(users, allowMissingColumns=True).cube(*CUBE_DIMENSIONS).agg(
+        F.grouping_id().alias("_level"), F.sum("n").alias("n_ratings"), F.sum("n_rated").alias("n_rated"),
+        F.sum("total").alias("total"), n_users.alias("n_users"),
     )
+    both = cube.withColumn("combination", _combination(F.col("_level"))).join(_films_per_combination(rows), "combination")
     held = [F.when(F.col("_level").bitwiseAND(8 >> i) == 0, name) for i, name in enumerate(CUBE_DIMENSIONS)]
     return both.select(
-        F.concat_ws(",", *held).alias("level"), *CUBE_DIMENSIONS, F.col("n").alias("n_ratings"), "n_users", "n_films",
+        F.concat_ws(",", *held).alias("level"), *CUBE_DIMENSIONS, "n_ratings", "n_users", "n_films",
         F.when(F.col("n_rated") > 0, F.col("total") / F.col("n_rated")).alias("mean_rating"),
     )
 

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelstats.plans import graph, models, rankings, similarity, sketches
+from reelstats.plans import audience, graph, models, rankings, similarity, sketches
 from reelstats.quality import suites
 from reelstats.sources import warehouse as wh
 
@@ -54,6 +54,12 @@ def test_components_on_islands(spark):
     assert got == _components_brute(edges)
 
 
+def test_audience_cube_multiplies_sums_alone(spark, small_dir):
+    cube = audience.audience_cube(wh.ratings(spark, small_dir), wh.viewers(spark, small_dir))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Expand [") == 1  # of sums per combination; films and users aren't written down 16 times
+
+
 def test_similarity_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(int(u), int(m), float(rng.integers(1, 6)), int(t))
