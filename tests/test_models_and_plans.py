@@ -54,6 +54,13 @@ def test_components_on_islands(spark):
     assert got == _components_brute(edges)
 
 
+def test_components_search_films_alone(spark, small_dir, monkeypatch):
+    searched, search = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda links: searched.append(links.dtypes) or search(links))
+    graph.film_components(wh.ratings(spark, small_dir))
+    assert searched == [[("a", "bigint"), ("b", "bigint")]]  # plain film ids, no nodes for users
+
+
 def test_audience_cube_multiplies_sums_alone(spark, small_dir):
     cube = audience.audience_cube(wh.ratings(spark, small_dir), wh.viewers(spark, small_dir))
     plan = cube._jdf.queryExecution().executedPlan().toString()
