@@ -146,13 +146,18 @@ def ratings_star_view(
     ratings: DataFrame, viewers: DataFrame, films: DataFrame,
     age_bands: DataFrame, occupations: DataFrame,
 ) -> DataFrame:
-    """Every rating with its rater's profile labels and its film's title and genres."""
+    """Every rating with its rater's profile labels and its film's title and genres.
+
+    The film rows are written first: joined with a plain table, the ratings of a
+    very popular film are split over many tasks.
+    """
+    titles = write_table(films.sparkSession, film_rows(films), "film_rows")
     people = viewers_with_labels(viewers, age_bands, occupations).select(
         "user_id", "gender", "age", "age_label", "occupation", "zip_code"
     )
     return (
         ratings.join(people, "user_id", "left")
-        .join(film_rows(films), "movie_id", "left")
+        .join(titles, "movie_id", "left")
         .select(*RATING_COLUMNS, "gender", "age", "age_label", "occupation", "zip_code",
                 "title", "genres")
     )

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelstats.plans import audience, graph, models, rankings, similarity, sketches
+from reelstats.plans import audience, cleaning, graph, models, rankings, similarity, sketches
 from reelstats.quality import suites
 from reelstats.sources import warehouse as wh
 
@@ -67,6 +67,12 @@ def test_audience_cube_multiplies_sums_alone(spark, small_dir):
     assert plan.count("Expand [") == 1  # of sums per combination; films and users aren't written down 16 times
 
 
+def test_star_view_joins_films_as_a_plain_table(spark, small_dir):
+    tables = [read(spark, small_dir) for read in (wh.ratings, wh.viewers, wh.films, wh.age_bands, wh.occupations)]
+    plan = cleaning.ratings_star_view(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert "(key=[movie_id" not in plan  # beside an aggregate, a popular film's ratings would stay in one task
+
+
 def test_similarity_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(int(u), int(m), float(rng.integers(1, 6)), int(t))
