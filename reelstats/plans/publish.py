@@ -45,6 +45,7 @@ def text_dataset(ratings: DataFrame, viewers: DataFrame, films: DataFrame, least
     active = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
     known = viewers_clean(viewers).where("gender IS NOT NULL AND age IS NOT NULL AND occupation_id IS NOT NULL")
     users = delimited_lines(known.join(active, "user_id", "left_semi"), ["user_id", "gender", "age", "occupation_id", "zip_code"])
+    users = write_table(ratings.sparkSession, users.select("user_id", "line", "readable"), "user_lines")
     return {
         "movies": delimited_lines(movies, ["movie_id", "title", "genres"]),
         "users": users,
@@ -57,6 +58,7 @@ def publish_text(spark: SparkSession, files: dict[str, DataFrame], root: str) ->
     rest, back = None, None
     for name, lines in files.items():
         path = os.path.join(root, name)
+        lines = write_table(spark, lines.select("line", "readable"), f"{name}_lines")  # made once, read for both outputs
         lines.where("readable").select("line").write.text(path)
         unreadable = lines.where("NOT readable").select(F.lit(name).alias("file"), "line")
         written = read_lines(spark, path).select(F.lit(name).alias("file"), F.col("value").alias("line"))

@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstats.plans import history, publish
 from reelstats.plans.identity import film_identity_map
@@ -99,6 +100,18 @@ def test_published_files_read_back_as_tables(spark):
     assert sorted(map(tuple, back.collect())) == [(1, m, 4.0, 5) for m in range(20)]
 
 
+def test_published_lines_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def line(k):
+        made.add(1)
+        return str(k)
+
+    lines = spark.range(10).select(F.udf(line)("id").alias("line")).withColumn("readable", F.col("line") != "3")
+    back = publish.publish_text(spark, {"users": lines}, job_folder(spark, "publish_once"))
+    assert back.count() == 9 and made.value == 10
+
+
 def test_film_identity_equals_all_pairs(spark):
     rng = random.Random(8)
     rows = []
