@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
+# Rows that one task sorts or adds up at a time.
+ROWS_PER_TASK = 1_000_000
 
 def project(df: DataFrame, *cols: str | Column) -> DataFrame:
     """Keep and reorder columns."""
@@ -92,6 +93,16 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "n_ratings") -> Dat
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def spread(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """``df`` by ``keys`` in partitions for ``n_rows`` rows: more rows make more tasks, not larger ones.
+
+    Up to ``ROWS_PER_TASK`` rows stay as they are.
+    """
+    if n_rows <= ROWS_PER_TASK:
+        return df
+    return df.repartition(max(-(-n_rows // ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The set of keys present."""
     return df.select(*keys).distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.components import connected_components
+from reelstats.operators.relational import spread
 from reelstats.plans.cleaning import films_clean_with_year, write_table
 from reelstats.session import job_folder
 from reelstats.sources import warehouse as wh
@@ -73,8 +74,9 @@ def ratings_on_main_films(ratings: DataFrame, identity: DataFrame) -> DataFrame:
     better rating, then the smaller former id (``from_movie_id``). ``n_moved``
     counts the user's rows whose id changed.
     """
-    moved = ratings.join(identity.select("movie_id", "main_id"), "movie_id", "left")
-    moved = moved.withColumn("main_id", F.coalesce("main_id", "movie_id"))
+    others = identity.where("movie_id <> main_id").select("movie_id", "main_id")
+    moved = ratings.join(others, "movie_id", "left").withColumn("main_id", F.coalesce("main_id", "movie_id"))
+    moved = spread(moved, ratings.count(), "user_id")
     newest = F.max(F.struct("ts", "rating", (-F.col("movie_id")).alias("id"))).alias("r")
     best = moved.groupBy("user_id", "main_id").agg(newest, F.count_if(F.col("movie_id") != F.col("main_id")).alias("n_moved"))
     return best.select(
