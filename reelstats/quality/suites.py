@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.operators.relational import spread
 from reelstats.quality import checks as C
 from reelstats.sources import warehouse as wh
 
@@ -112,7 +113,7 @@ PROFILE_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
 def column_profile(df: DataFrame, columns: list[str] = PROFILE_COLUMNS) -> DataFrame:
     """Completeness, distinct values and range of every column; one row each for an empty table too."""
-    stats = df.agg(F.array(*[
+    stats = spread(df.select(*columns), df.count(), *columns).agg(F.array(*[
         F.struct(
             F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(c).isNull()).alias("n_null"),
             F.count_distinct(c).alias("n_distinct"), F.min(c).cast("double").alias("min_value"),
