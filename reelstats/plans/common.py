@@ -1,11 +1,11 @@
-"""Shared steps of the analyses: profile de-duplication and title lookup."""
+"""Shared steps of the analyses: profile de-duplication, ratings with profiles and title lookup."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.relational import greatest_per_key
+from reelstats.operators.relational import greatest_per_key, spread
 
 PROFILE_COLUMNS = ["gender", "age", "occupation_id", "zip_code"]
 
@@ -19,6 +19,17 @@ def profiles(viewers: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return viewers.select("user_id", *(PROFILE_COLUMNS if columns is None else columns)).distinct()
 
 
+def rated_by(ratings: DataFrame, viewers: DataFrame, columns: list[str]) -> DataFrame:
+    """The ratings of known users, with the given profile columns.
+
+    Both tables are spread by user alike, so each task joins about a million ratings
+    however many there are.
+    """
+    n_rows = max(ratings.count(), viewers.count())
+    people = profiles(spread(viewers.select("user_id", *columns), n_rows, "user_id"), columns)
+    return spread(ratings, n_rows, "user_id").join(people, "user_id")
+
+
 def film_titles(films: DataFrame) -> DataFrame:
     """One (movie_id, title) per film: the greatest title by code point."""
     return films.groupBy("movie_id").agg(F.max("title").alias("title"))

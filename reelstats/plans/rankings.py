@@ -21,7 +21,7 @@ from reelstats.operators.relational import (
     top_k,
     top_k_per_group,
 )
-from reelstats.plans.common import attach_titles, film_titles, profiles
+from reelstats.plans.common import attach_titles, film_titles, profiles, rated_by
 from reelstats.sources import warehouse as wh
 
 
@@ -130,10 +130,8 @@ def favourites_per_occupation(
     ratings: DataFrame, viewers: DataFrame, occupations: DataFrame, k: int = 10
 ) -> DataFrame:
     """Top k films by rating rows within each stored occupation code."""
-    people = profiles(viewers, ["occupation_id"]).where(F.col("occupation_id").isNotNull())
-    counts = count_by(
-        ratings.select("user_id", "movie_id").join(people, "user_id"), ["occupation_id", "movie_id"]
-    )
+    rated = rated_by(ratings.select("user_id", "movie_id"), viewers, ["occupation_id"])
+    counts = count_by(rated.where("occupation_id IS NOT NULL"), ["occupation_id", "movie_id"])
     best = top_k_per_group(counts, ["occupation_id"], by_count(), k)
     names = occupations.select("occupation_id", "occupation")
     return best.join(names, "occupation_id", "left").select(

@@ -38,6 +38,7 @@ def tables(spark, tmp_path_factory):
 CASES = {
     "main films": (identity.ratings_on_main_films, "ratings", "identity"),
     "column profile": (suites.column_profile, "ratings"),
+    "occupations": (rankings.favourites_per_occupation, "ratings", "viewers", "occupations"),
 }
 
 
