@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from reelstats.functions.time import utc_day
 from reelstats.operators.relational import conform_schema, count_by
 from reelstats.plans.cleaning import GENDERS, VIEWERS_CLEAN_SQL, viewers_clean, write_table
-from reelstats.plans.common import profiles
+from reelstats.plans.common import profiles, rated_by
 from reelstats.sources import warehouse as wh
 
 # The film the audience examples look at.
@@ -45,9 +45,7 @@ def audience_by_gender_age(ratings: DataFrame, viewers: DataFrame, movie_id: int
 
 def audience_by_gender_age_all_films(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
     """Rating rows per (film, gender, age) of known raters, for every film."""
-    people = profiles(viewers, ["gender", "age"])
-    joined = ratings.select("user_id", "movie_id").join(people, "user_id")
-    return count_by(joined, ["movie_id", "gender", "age"])
+    return count_by(rated_by(ratings.select("user_id", "movie_id"), viewers, ["gender", "age"]), ["movie_id", "gender", "age"])
 
 
 CUBE_DIMENSIONS = ["gender", "age", "occupation_id", "year"]

@@ -39,6 +39,7 @@ CASES = {
     "main films": (identity.ratings_on_main_films, "ratings", "identity"),
     "column profile": (suites.column_profile, "ratings"),
     "occupations": (rankings.favourites_per_occupation, "ratings", "viewers", "occupations"),
+    "audience": (audience.audience_by_gender_age_all_films, "ratings", "viewers"),
 }
 
 
