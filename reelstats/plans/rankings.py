@@ -75,8 +75,8 @@ def top_rated_by_gender(
 
 def top_rated_per_gender_all(ratings: DataFrame, viewers: DataFrame, k: int = 10) -> DataFrame:
     """Top k films by mean rating for every stored gender value at once."""
-    people = profiles(viewers, ["gender"]).where(F.col("gender").isNotNull())
-    rated = ratings.where(F.col("rating").isNotNull()).join(people, "user_id")
+    rated = rated_by(ratings.select("user_id", "movie_id", "rating"), viewers, ["gender"])
+    rated = rated.where("rating IS NOT NULL AND gender IS NOT NULL")
     stats = rated.groupBy("gender", "movie_id").agg(
         F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings")
     )

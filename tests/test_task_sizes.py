@@ -40,6 +40,7 @@ CASES = {
     "column profile": (suites.column_profile, "ratings"),
     "occupations": (rankings.favourites_per_occupation, "ratings", "viewers", "occupations"),
     "audience": (audience.audience_by_gender_age_all_films, "ratings", "viewers"),
+    "best per gender": (rankings.top_rated_per_gender_all, "ratings", "viewers"),
 }
 
 
