@@ -115,8 +115,8 @@ def most_watched_per_age_all(
     ratings: DataFrame, viewers: DataFrame, films: DataFrame, age_bands: DataFrame, k: int = 10
 ) -> DataFrame:
     """Top k films by rating rows for every stored age code, with labels and titles."""
-    people = profiles(viewers, ["age"]).where(F.col("age").isNotNull())
-    counts = count_by(ratings.select("user_id", "movie_id").join(people, "user_id"), ["age", "movie_id"])
+    rated = rated_by(ratings.select("user_id", "movie_id"), viewers, ["age"]).where("age IS NOT NULL")
+    counts = count_by(rated, ["age", "movie_id"])
     best = top_k_per_group(counts, ["age"], by_count(), k)
     labels = age_bands.select("age", F.col("label").alias("age_label"))
     return (
