@@ -65,8 +65,8 @@ def top_rated_by_gender(
     All genders are answered from one scan of the ratings: the ratings join
     the (gender-filtered) profiles once and a per-gender top-k follows.
     """
-    people = profiles(viewers, ["gender"]).where(F.col("gender").isin(list(genders)))
-    rated = ratings.where(F.col("rating").isNotNull()).join(people, "user_id")
+    rated = rated_by(ratings.select("user_id", "movie_id", "rating"), viewers, ["gender"])
+    rated = rated.where(F.col("rating").isNotNull() & F.col("gender").isin(list(genders)))
     means = mean_by(rated, ["gender", "movie_id"], "rating")
     return top_k_per_group(means, ["gender"], by_mean(), k).select(
         "gender", "rank", "movie_id", "avg_rating"
@@ -157,8 +157,8 @@ def film_title_lookup(ratings: DataFrame, films: DataFrame) -> DataFrame:
 
 def gender_rating_gap_per_film(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
     """Mean rating of women and of men per film, and the gap, where both rated."""
-    people = profiles(viewers, ["gender"]).where(F.col("gender").isin("F", "M"))
-    rated = ratings.where(F.col("rating").isNotNull()).join(people, "user_id")
+    rated = rated_by(ratings.select("user_id", "movie_id", "rating"), viewers, ["gender"])
+    rated = rated.where(F.col("rating").isNotNull() & F.col("gender").isin("F", "M"))
     is_f = F.col("gender") == "F"
     is_m = F.col("gender") == "M"
     stats = rated.groupBy("movie_id").agg(

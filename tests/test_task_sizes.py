@@ -42,6 +42,7 @@ CASES = {
     "audience": (audience.audience_by_gender_age_all_films, "ratings", "viewers"),
     "best per gender": (rankings.top_rated_per_gender_all, "ratings", "viewers"),
     "most watched per age": (rankings.most_watched_per_age_all, "ratings", "viewers", "films", "age_bands"),
+    "best of two genders": (rankings.top_rated_by_gender, "ratings", "viewers"),
 }
 
 
