@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.relational import top_k_per_group
 from reelstats.plans.cleaning import clean_genres, films_clean_with_year
-from reelstats.plans.common import film_rows, profiles
+from reelstats.plans.common import film_rows, rated_by
 from reelstats.sources import warehouse as wh
 
 
@@ -45,11 +45,8 @@ def genre_rating_stats(ratings: DataFrame, films: DataFrame) -> DataFrame:
 
 def genre_popularity_by_gender(ratings: DataFrame, viewers: DataFrame, films: DataFrame) -> DataFrame:
     """Rating rows per (genre, gender) of known raters."""
-    people = profiles(viewers, ["gender"])
-    per_film = (
-        ratings.select("user_id", "movie_id").join(people, "user_id")
-        .groupBy("movie_id", "gender").agg(F.count(F.lit(1)).alias("n"))
-    )
+    rated = rated_by(ratings.select("user_id", "movie_id"), viewers, ["gender"])
+    per_film = rated.groupBy("movie_id", "gender").agg(F.count(F.lit(1)).alias("n"))
     joined = per_film.join(film_genres_exploded(films), "movie_id")
     return joined.groupBy("genre", "gender").agg(F.sum("n").alias("n_ratings"))
 

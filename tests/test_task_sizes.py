@@ -43,6 +43,7 @@ CASES = {
     "best per gender": (rankings.top_rated_per_gender_all, "ratings", "viewers"),
     "most watched per age": (rankings.most_watched_per_age_all, "ratings", "viewers", "films", "age_bands"),
     "best of two genders": (rankings.top_rated_by_gender, "ratings", "viewers"),
+    "genres per gender": (genres.genre_popularity_by_gender, "ratings", "viewers", "films"),
 }
 
 
