@@ -21,7 +21,7 @@ from reelstats.operators.relational import (
     top_k,
     top_k_per_group,
 )
-from reelstats.plans.common import attach_titles, film_titles, profiles, rated_by
+from reelstats.plans.common import attach_titles, film_titles, rated_by
 from reelstats.sources import warehouse as wh
 
 
@@ -94,8 +94,7 @@ def most_watched_by_age(
     The cohort is a distinct set of user ids, so a user listed twice never
     doubles a rating; titles are looked up after the cut to k.
     """
-    cohort = viewers.where(F.col("age").isin(list(ages))).select("user_id", "age").distinct()
-    kept = ratings.select("user_id", "movie_id").join(cohort, "user_id")
+    kept = rated_by(ratings.select("user_id", "movie_id"), viewers, ["age"]).where(F.col("age").isin(list(ages)))
     counts = count_by(kept, ["age", "movie_id"])
     best = top_k_per_group(counts, ["age"], by_count(), k)
     return attach_titles(best, films).select("age", "rank", "movie_id", "title", "n_ratings")

@@ -44,6 +44,7 @@ CASES = {
     "most watched per age": (rankings.most_watched_per_age_all, "ratings", "viewers", "films", "age_bands"),
     "best of two genders": (rankings.top_rated_by_gender, "ratings", "viewers"),
     "genres per gender": (genres.genre_popularity_by_gender, "ratings", "viewers", "films"),
+    "most watched of two ages": (rankings.most_watched_by_age, "ratings", "viewers", "films"),
 }
 
 
