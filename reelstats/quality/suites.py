@@ -85,15 +85,16 @@ def stock_quality_suite(stock: DataFrame) -> DataFrame:
 
 def referential_integrity(ratings: DataFrame, viewers: DataFrame, films: DataFrame) -> DataFrame:
     """Share of rating rows whose user and film exist, judged as constraints."""
-    users = viewers.select("user_id").distinct().withColumn("_u", F.lit(1))
+    n_rows = max(ratings.count(), viewers.count())
+    users = spread(viewers.select("user_id"), n_rows, "user_id").distinct().withColumn("_u", F.lit(1))
     movies = films.select("movie_id").distinct().withColumn("_m", F.lit(1))
-    flagged = ratings.select("user_id", "movie_id").join(users, "user_id", "left").join(
-        movies, "movie_id", "left"
+    # Only one row a film meets the film list.
+    per_film = spread(ratings.select("user_id", "movie_id"), n_rows, "user_id").join(users, "user_id", "left").groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_u").isNull()).alias("miss_u")
     )
-    totals = flagged.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("_u").isNull()).alias("miss_u"),
-        F.count_if(F.col("_m").isNull()).alias("miss_m"),
+    sums = {"n": F.col("n"), "miss_u": F.col("miss_u"), "miss_m": F.when(F.col("_m").isNull(), F.col("n"))}
+    totals = per_film.join(movies, "movie_id", "left").agg(
+        *[F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name) for name, value in sums.items()]
     )
 
     def row(col: str, missing: str):

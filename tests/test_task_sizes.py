@@ -45,6 +45,7 @@ CASES = {
     "best of two genders": (rankings.top_rated_by_gender, "ratings", "viewers"),
     "genres per gender": (genres.genre_popularity_by_gender, "ratings", "viewers", "films"),
     "most watched of two ages": (rankings.most_watched_by_age, "ratings", "viewers", "films"),
+    "references": (suites.referential_integrity, "ratings", "viewers", "films"),
 }
 
 
