@@ -11,9 +11,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from reelstats.plans import scores
 from reelstats.plans.audience import audience_by_gender_age
 from reelstats.plans.by_film import ratings_of_film, store_by_film, stored_by_film
-from reelstats.plans.cleaning import dedup_ratings_latest
+from reelstats.plans.cleaning import dedup_ratings_latest, write_table
 from reelstats.plans.identity import film_identity_map, merge_film_entries
 from reelstats.plans.scores import film_scores_rater_adjusted
 from reelstats.quality.delays import add_batches, delay_quantiles, delay_summaries, start_delays
@@ -126,6 +127,22 @@ def test_adjusted_scores_solve_the_equations(spark):
         assert got[film]["score"] == pytest.approx(values.mean() + quality, abs=1e-10)
 
 
+def test_adjusted_scores_join_no_single_ratings(spark, monkeypatch):
+    written = {}
+
+    def write(session, df, job):
+        table = write_table(session, df, job)
+        written.setdefault(job, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(scores, "write_table", write)
+    ratings = spark.createDataFrame([(user, film, 1.0 + (user * film) % 5, 1) for user in range(400) for film in range(20)] + [(None, 3, 4.0, 1), (5, None, 2.0, 1)], RATINGS)
+    assert film_scores_rater_adjusted(ratings).count() == 20
+    assert set(written["film_scores"]) == {20}
+    # 8,000 ratings, in at most one row for each block and each of its films.
+    assert all(n <= 21 * spark.sparkContext.defaultParallelism for counts in written.values() for n in counts)
+
+
 @pytest.mark.parametrize("kind", ["crowded", "one id", "even", "few", "none"])
 def test_remote_reads_of_similar_size(spark, kind):
     rng = random.Random(3)
